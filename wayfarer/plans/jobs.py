@@ -2,9 +2,10 @@
 result as a DataFrame.
 
 Every job takes `(spark, data_dir)`, where `data_dir` holds the raw Parquet
-tables.  Jobs that store tables write them under a fresh folder in the
-shared `spark.checkpoint.dir` and return what they read back, so the stored
-layout is what the caller sees.
+tables (`osm_nodes`, `place_lines`, `gazetteer_rows`, `review_pages`,
+`visitor_positions`, `routes`, `visit_sites`).  Jobs that store tables write
+them under a fresh folder in the shared `spark.checkpoint.dir` and return
+what they read back, so the caller sees the stored layout.
 """
 
 from __future__ import annotations
@@ -12,10 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import gazetteer as gz
+from ..operators import nodes as nd
 from ..operators import places as pl
 from ..operators import proximity as px
+from ..operators import ratings as rt
+from ..operators import routes as ro
+from ..operators import search as se
+from ..session import run_dir
 from ..sources import place_lines as lines_src
-from ..sources.tables import read_table
+from ..sources.tables import append_new_places, read_places, read_table, write_sorted
 
 
 def _lines(spark, data_dir):
@@ -30,13 +37,28 @@ def _positions(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "visitor_positions")
 
 
+def _sites(spark, data_dir) -> DataFrame:
+    return read_table(spark, data_dir, "visit_sites")
+
+
+def _nodes(spark, data_dir) -> DataFrame:
+    return read_table(spark, data_dir, "osm_nodes")
+
+
+def _gazetteer(spark, data_dir) -> DataFrame:
+    g, _ = gz.load_gazetteer(read_table(spark, data_dir, "gazetteer_rows"))
+    return g
+
+
 # ---- place lines -------------------------------------------------------
 
 def read_place_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines split into named text fields (8- and 10-field lines)."""
     return lines_src.read_place_lines(_lines(spark, data_dir))
 
 
 def validate_place_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line with its field count and reject reason."""
     return lines_src.validate_place_lines(_lines(spark, data_dir))
 
 
@@ -52,6 +74,222 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.load_report(_lines(spark, data_dir))
 
 
+def load_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the raw lines, quarantine rejects, append new keys to the
+    stored places table and return the stored table."""
+    out = out_dir or run_dir(spark, "load_places")
+    rows, rejects = pl.clean_place_lines(_lines(spark, data_dir))
+    rejects.write.mode("append").parquet(f"{out}/rejects")
+    places = pl.latest_per_key(rows.drop("source_file")).select(*pl.PLACE_COLUMNS)
+    append_new_places(places, f"{out}/places")
+    return read_places(spark, f"{out}/places").select(*pl.PLACE_COLUMNS)
+
+
+def write_places_partitioned(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store places by 2-character cell, sorted by key, and read them back."""
+    out = out_dir or run_dir(spark, "places")
+    append_new_places(_places(spark, data_dir), f"{out}/places")
+    return read_places(spark, f"{out}/places").select(
+        "geohash2", "geohash4", "amenity", "id", "name", "lat", "lon")
+
+
+def dedupe_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the first half of the source files as the stored table, then
+    merge the rest in: stored keys keep their row, new keys are appended."""
+    out = out_dir or run_dir(spark, "dedupe_places")
+    rows, _ = pl.clean_place_lines(_lines(spark, data_dir))
+    files = rows.select("source_file").distinct()
+    n_files = files.count()
+    first_half = files.orderBy("source_file").limit(n_files // 2)
+    stored_rows = rows.join(F.broadcast(first_half), "source_file", "left_semi").drop("source_file")
+    new_rows = rows.join(F.broadcast(first_half), "source_file", "left_anti").drop("source_file")
+    merged = pl.dedupe_places(new_rows, stored_rows)
+    stored = pl.latest_per_key(stored_rows).select(*pl.PLACE_COLUMNS)
+    append_new_places(stored, f"{out}/places")
+    append_new_places(merged.where(F.col("origin") == "new").select(*pl.PLACE_COLUMNS), f"{out}/places")
+    table = read_places(spark, f"{out}/places")
+    origin = merged.select(*pl.PLACE_KEY, "origin")
+    return table.join(origin, list(pl.PLACE_KEY)).select(
+        "geohash4", "amenity", "id", "date_time", "name", "lat", "lon", "rating", "origin")
+
+
+def token_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the token postings sorted by token and read them back."""
+    out = out_dir or run_dir(spark, "postings")
+    write_sorted(pl.token_postings(_places(spark, data_dir)), f"{out}/postings",
+                 ["token", "geohash4", "amenity", "id"])
+    return spark.read.parquet(f"{out}/postings")
+
+
+def write_place_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write loaded places as gzip 10-field lines; return the lines read
+    back with their key."""
+    out = out_dir or run_dir(spark, "place_lines_out")
+    rendered = lines_src.place_line(_places(spark, data_dir))
+    lines_src.write_place_lines(rendered, f"{out}/lines")
+    back = lines_src.read_line_files(spark, f"{out}/lines")
+    return back.select("line_id", "line")
+
+
+# ---- map nodes ---------------------------------------------------------
+
+def named_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nd.named_nodes(_nodes(spark, data_dir))
+
+
+def clip_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nd.clip_bbox(_nodes(spark, data_dir), *nd.EUROPE_BOX).select("node_id", "version", "lat", "lon")
+
+
+def cap_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nd.cap_nodes(_nodes(spark, data_dir), 1000)
+
+
+def flatten_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nd.flatten_tags(_nodes(spark, data_dir))
+
+
+def extract_place_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One 8-field line per current named node, written as gzip text."""
+    out = out_dir or run_dir(spark, "extract")
+    lines = nd.extract_place_lines(_nodes(spark, data_dir))
+    lines_src.write_place_lines(lines, f"{out}/lines")
+    return lines
+
+
+def build_node_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store node documents as a table sorted by (geo_20km, id) and as JSON
+    lines; return the table read back."""
+    out = out_dir or run_dir(spark, "node_docs")
+    docs = nd.node_documents(_nodes(spark, data_dir))
+    stored = docs.withColumn("obj", F.parse_json("doc")).drop("doc")
+    write_sorted(stored, f"{out}/table", ["geo_20km", "id"])
+    docs.select("doc").write.mode("overwrite").option("compression", "gzip").text(f"{out}/json")
+    back = spark.read.parquet(f"{out}/table")
+    return back.select("id", "geo_20km", "ts", "lat", "lon", F.to_json("obj").alias("doc"))
+
+
+# ---- gazetteer ---------------------------------------------------------
+
+def read_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gz.type_gazetteer(read_table(spark, data_dir, "gazetteer_rows"))
+
+
+def load_gazetteer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and deduplicate the gazetteer, store it sorted by geohash7 with
+    the reject counts beside it, and return the stored table."""
+    out = out_dir or run_dir(spark, "gazetteer")
+    g, rejects = gz.load_gazetteer(read_table(spark, data_dir, "gazetteer_rows"))
+    write_sorted(g, f"{out}/gazetteer", ["geohash7", "name", "city"])
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    return spark.read.parquet(f"{out}/gazetteer")
+
+
+def dedupe_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gz.dedupe_report(read_table(spark, data_dir, "gazetteer_rows"))
+
+
+def dedupe_gazetteer_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact deduplication meets the approximate contract with no false
+    drops: the shuffle spills, so no in-memory filter is needed."""
+    return gz.dedupe_report(read_table(spark, data_dir, "gazetteer_rows")).select(
+        "geohash7", "name", "city", "osm_id")
+
+
+def dominant_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gz.dominant_city(_gazetteer(spark, data_dir))
+
+
+def cell_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gz.cell_terms(_gazetteer(spark, data_dir), "geohash7")
+
+
+def top_cell_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gz.top_cell_terms(_gazetteer(spark, data_dir), "geohash6", 4)
+
+
+def _locality(spark, data_dir, variant):
+    probes = _positions(spark, data_dir).dropDuplicates(["position_id"])
+    out = gz.locality_terms(probes, _gazetteer(spark, data_dir), "position_id", variant)
+    return out.select("position_id", "terms") if variant == "v2" else out
+
+
+def locality_terms_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _locality(spark, data_dir, "v2")
+
+
+def locality_terms_v3(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _locality(spark, data_dir, "v3")
+
+
+def locality_terms_v4(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _locality(spark, data_dir, "v4")
+
+
+def locality_terms_v5(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _locality(spark, data_dir, "v5")
+
+
+def locality_terms_v6(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _locality(spark, data_dir, "v6")
+
+
+def locality_terms_for_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gz.locality_terms(_places(spark, data_dir), _gazetteer(spark, data_dir),
+                             ["geohash4", "amenity", "id"], "v6")
+
+
+# ---- ratings and enrichment ---------------------------------------------
+
+def rating_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rt.rating_queries(_lines(spark, data_dir))
+
+
+def extract_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rt.extract_ratings(read_table(spark, data_dir, "review_pages"))
+
+
+def attach_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rt.attach_ratings(_lines(spark, data_dir), read_table(spark, data_dir, "review_pages"))
+
+
+def backfill_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    cities = gz.dominant_city(_gazetteer(spark, data_dir)).select("geohash5", "city")
+    return rt.backfill_city(_lines(spark, data_dir), cities)
+
+
+def enrich_place_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """8-field lines get a city where missing and then a rating, giving
+    loadable 10-field lines; 10-field lines only get the city."""
+    lines = _lines(spark, data_dir)
+    cities = gz.dominant_city(_gazetteer(spark, data_dir)).select("geohash5", "city")
+    with_city = rt.backfill_city(lines, cities)
+    source = lines.select("line_id", "source_file").join(with_city, "line_id")
+    rated = rt.attach_ratings(source, read_table(spark, data_dir, "review_pages"))
+    ten = lines_src.split_lines(source).where(F.col("n_fields") == 10).select("line_id", "line")
+    return rated.unionByName(ten)
+
+
+def nodes_to_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole load in one job: current named nodes near the visit sites
+    become place lines, get a city and a rating, are cleaned and appended to
+    the stored places table."""
+    out = out_dir or run_dir(spark, "nodes_to_places")
+    nodes = _nodes(spark, data_dir)
+    cells = se.site_cells(_sites(spark, data_dir)).select("geohash4").distinct()
+    lines = nd.extract_place_lines(nodes).select(
+        F.col("node_id").alias("line_id"), F.lit("osm_nodes").alias("source_file"), "line")
+    lines = lines.withColumn("geohash4", F.substring(F.element_at(F.split("line", "<"), -1), 1, 4)) \
+        .join(F.broadcast(cells), "geohash4", "left_semi").drop("geohash4")
+    cities = gz.dominant_city(_gazetteer(spark, data_dir)).select("geohash5", "city")
+    with_city = lines.select("line_id", "source_file").join(rt.backfill_city(lines, cities), "line_id")
+    rated = rt.attach_ratings(with_city, read_table(spark, data_dir, "review_pages"))
+    rated = rated.withColumn("source_file", F.lit("osm_nodes"))
+    places = pl.load_places(rated)
+    append_new_places(places, f"{out}/places")
+    return read_places(spark, f"{out}/places").select(*pl.PLACE_COLUMNS)
+
+
 # ---- searches ----------------------------------------------------------
 
 def nearest_within(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +321,74 @@ def cell_edge_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return px.measure_distances(_positions(spark, data_dir), read_table(spark, data_dir, "visit_sites"))
+    return px.measure_distances(_positions(spark, data_dir), _sites(spark, data_dir))
+
+
+def format_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.format_features(px.nearest_within(_places(spark, data_dir), _positions(spark, data_dir)))
+
+
+def build_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the keyed sites table, replace the stored one, read it back."""
+    out = out_dir or run_dir(spark, "sites")
+    se.build_sites(_sites(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/sites")
+    return spark.read.parquet(f"{out}/sites")
+
+
+def site_nearest_pubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return px.site_nearest_pubs(_places(spark, data_dir), se.build_sites(_sites(spark, data_dir)))
+
+
+def places_in_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.places_in_cell(_places(spark, data_dir), None, "pub")
+
+
+def match_any_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.match_any_tags(_places(spark, data_dir))
+
+
+def match_all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.match_all_tags(_places(spark, data_dir))
+
+
+def search_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.search_names(_places(spark, data_dir))
+
+
+def places_near_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.places_near_sites(_places(spark, data_dir), _sites(spark, data_dir))
+
+
+def site_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.site_density(_places(spark, data_dir), _sites(spark, data_dir))
+
+
+def hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.hotspots(_places(spark, data_dir))
+
+
+def pick_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.pick_sites(_positions(spark, data_dir), _sites(spark, data_dir))
+
+
+def sample_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.sample_cell(_places(spark, data_dir))
+
+
+def radius_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.radius_geojson(_places(spark, data_dir), _sites(spark, data_dir))
+
+
+# ---- routes ------------------------------------------------------------
+
+def read_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ro.read_routes(read_table(spark, data_dir, "routes"))
+
+
+def within_corridor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ro.within_corridor(_places(spark, data_dir), read_table(spark, data_dir, "routes"))
+
+
+def corridor_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    routes = read_table(spark, data_dir, "routes")
+    return se.corridor_geojson(ro.within_corridor(_places(spark, data_dir), routes), routes)
