@@ -292,6 +292,13 @@ def nodes_to_places(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 # ---- searches ----------------------------------------------------------
 
+def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geohash cells of every visitor position at precisions 3-7, 9 and 12."""
+    from ..functions.geohash import with_cells
+    pos = _positions(spark, data_dir).select("position_id", "lat", "lon")
+    return with_cells(pos, (3, 4, 5, 6, 7, 9, 12))
+
+
 def nearest_within(spark: SparkSession, data_dir: str) -> DataFrame:
     return px.nearest_within(_places(spark, data_dir), _positions(spark, data_dir))
 
