@@ -92,10 +92,13 @@ def clean_gazetteer(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def dedupe_gazetteer(rows: DataFrame, order_col: str = "osm_id") -> DataFrame:
     """One row per (geohash7, name, city), compared as exact text; the row
-    with the lowest `order_col` is kept.  `min_by` combines map-side."""
+    with the lowest `order_col` is kept.  Rows tied on it are told apart by
+    their other columns in order (NULL first), so the choice is the same on
+    every run.  `min_by` combines map-side."""
     key = ["geohash7", "name", "city"]
     cols = [c for c in rows.columns if c not in key]
-    agg = rows.groupBy(*key).agg(F.min_by(F.struct(*cols), F.col(order_col)).alias("_r"))
+    order = F.struct(F.col(order_col), *[F.col(c) for c in rows.columns if c != order_col])
+    agg = rows.groupBy(*key).agg(F.min_by(F.struct(*cols), order).alias("_r"))
     return agg.select(*[F.col(f"_r.{c}").alias(c) if c in cols else F.col(c) for c in rows.columns])
 
 
@@ -109,8 +112,8 @@ def load_gazetteer(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def dedupe_report(raw: DataFrame) -> DataFrame:
     """Exact deduplication of raw rows with parseable coordinates and a
     non-empty name and city: the kept osm_id and how many rows were dropped
-    per (geohash7, name, city)."""
-    t = type_gazetteer(raw).where(
+    per (geohash7, name, city).  Rows equal in every column count once."""
+    t = type_gazetteer(raw.dropDuplicates()).where(
         F.col("lat").isNotNull() & F.col("lon").isNotNull()
         & F.col("name").isNotNull() & F.col("city").isNotNull())
     t = t.withColumn("geohash7", geohash("lat", "lon", 7))
