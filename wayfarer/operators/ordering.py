@@ -33,3 +33,14 @@ def busiest(df: DataFrame, key: str) -> DataFrame:
     """One row: the `key` value held by most rows (ties: the smallest)."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     return counts.orderBy(F.col("_n").desc(), F.col(key)).limit(1).select(key)
+
+
+def busiest_value(df: DataFrame, key: str):
+    """The `key` value held by most rows (ties: the smallest), or None.
+
+    The counting is a distributed aggregate with a per-task top-1; only the
+    single winning value reaches the driver, where it becomes a literal
+    parameter of the next plan (a filter the scan can use, not a join).
+    """
+    row = busiest(df, key).first()
+    return None if row is None else row[0]

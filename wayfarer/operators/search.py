@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.geohash import cell_centre, geohash
 from ..functions.text import shortest_decimal
 from ..session import size_at_most
-from .ordering import busiest, global_rank
+from .ordering import busiest, busiest_value, global_rank
 from .proximity import distance_join
 
 # Where a visitor starts when no site is enabled (Trafalgar Square).
@@ -55,11 +55,12 @@ def match_all_tags(places: DataFrame, tokens=None, extra=("amenity=pub",)) -> Da
     """Places holding every token.  Without `tokens`, they are the most
     frequent geohash4 among places (ties: smallest) plus `extra`; a cell
     prefix among the tokens acts as a spatial filter."""
-    d = places
     if tokens is None:
-        cell = busiest(places, "geohash4").select(F.col("geohash4").alias("_tok"))
-        d = d.crossJoin(F.broadcast(cell)).where(F.array_contains("key_value", F.col("_tok")))
-        tokens = extra
+        cell = busiest_value(places, "geohash4")
+        tokens = ([cell] if cell is not None else []) + list(extra)
+        if cell is None:
+            return places.where(F.lit(False)).select("geohash4", "amenity", "id", "name")
+    d = places
     for t in tokens:
         d = d.where(F.array_contains("key_value", F.lit(t)))
     return d.select("geohash4", "amenity", "id", "name")
@@ -101,10 +102,13 @@ def site_density(places: DataFrame, sites: DataFrame, amenity: str = "pub") -> D
 
 def hotspots(places: DataFrame, token: str = "amenity=pub", n: int = 10) -> DataFrame:
     """The n 6-character cells with most places holding `token` inside the
-    region given by the geohash4 holding most such places, with centres."""
+    region given by the geohash4 holding most such places, with centres.
+
+    The region is found first (one aggregate, one value back); the count
+    per cell is then a filtered aggregate and the top n a per-task top-n."""
     tagged = places.where(F.array_contains("key_value", F.lit(token)))
-    region = busiest(tagged, "geohash4").select(F.col("geohash4").alias("_region"))
-    inside = tagged.crossJoin(F.broadcast(region)).where(F.array_contains("key_value", F.col("_region")))
+    region = busiest_value(tagged, "geohash4")
+    inside = tagged.where(F.array_contains("key_value", F.lit(region)) if region is not None else F.lit(False))
     counts = inside.groupBy(F.element_at("key_value", -1).alias("cell")).agg(F.count(F.lit(1)).alias("n_pubs"))
     top = counts.orderBy(F.col("n_pubs").desc(), F.col("cell")).limit(n)
     lat, lon = cell_centre(F.col("cell"))
@@ -129,14 +133,25 @@ def sample_cell(places: DataFrame, n: int = 20, seed: int = 42, cell: str | None
 def pick_sites(positions: DataFrame, sites: DataFrame, seed: int = 42) -> DataFrame:
     """One starting site per session, chosen by a seeded hash among the
     enabled sites (enabled true or unset); the default point when none is
-    enabled.  Each enabled site gets about an equal share."""
+    enabled.  Each enabled site gets about an equal share.
+
+    Enabled sites are numbered 1..m; a session takes site
+    pmod(hash(seed, session), m) + 1 through an equi-join, broadcast when the
+    site count is small (it is counted first)."""
     sessions = positions.select("session_id").distinct()
-    enabled = sites.where(F.coalesce(F.col("enabled"), F.lit(True)))
-    numbered = global_rank(enabled.select("site_name", "lat", "lon"), ["site_name", "lat", "lon"], "_idx")
-    m = numbered.agg(F.count(F.lit(1)).alias("_m"))
-    s = sessions.crossJoin(F.broadcast(m)).withColumn(
-        "_idx", F.when(F.col("_m") > 0, (F.pmod(F.xxhash64(F.lit(seed), "session_id"), F.col("_m")) + 1).cast("int")))
-    d = s.join(_maybe_broadcast(numbered), "_idx", "left")
+    enabled = sites.where(F.coalesce(F.col("enabled"), F.lit(True))).select("site_name", "lat", "lon")
+    m = enabled.count()
+    if m == 0:
+        return sessions.select("session_id", F.lit(None).cast("string").alias("site_name"),
+                               F.lit(DEFAULT_START[0]).alias("lat"), F.lit(DEFAULT_START[1]).alias("lon"))
+    order = ["site_name", "lat", "lon"]
+    if m <= BROADCAST_ROWS:
+        # Few sites: number them in one task and broadcast them.
+        numbered = F.broadcast(enabled.withColumn("_idx", F.row_number().over(Window.orderBy(*order))))
+    else:
+        numbered = global_rank(enabled, order, "_idx")
+    s = sessions.withColumn("_idx", (F.pmod(F.xxhash64(F.lit(seed), "session_id"), F.lit(m)) + 1).cast("int"))
+    d = s.join(numbered, "_idx", "left")
     return d.select("session_id", "site_name",
                     F.coalesce(F.col("lat"), F.lit(DEFAULT_START[0])).alias("lat"),
                     F.coalesce(F.col("lon"), F.lit(DEFAULT_START[1])).alias("lon"))
@@ -172,16 +187,20 @@ def collect_geojson(matches: DataFrame, key) -> DataFrame:
 
 def radius_geojson(places: DataFrame, sites: DataFrame, radius_m: float = 500.0,
                    token: str = "amenity=pub") -> DataFrame:
-    """Per site row, the places holding `token` within radius_m as GeoJSON."""
-    # Row ids of a plain scan are the same on every evaluation.
-    s = sites.withColumn("_site", F.monotonically_increasing_id())
-    probes = s.select("_site", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
-    cands = places.where(F.array_contains("key_value", F.lit(token))).select("id", "geohash4", "amenity", "lat", "lon")
-    pairs = distance_join(probes, cands, radius_m)
-    pts = collect_geojson(pairs, "_site")
-    d = s.join(pts, "_site", "left")
-    return d.select("site_name", "lat", "lon", F.coalesce(F.size("_pts"), F.lit(0)).cast("int").alias("n_points"),
-                    multipoint().alias("geojson"))
+    """Per site row, the places holding `token` within radius_m as GeoJSON.
+
+    A site row is identified by all its columns.  The matched points and
+    the sites themselves (with no point) are unioned and grouped once, so
+    sites without a match keep their row without a join back."""
+    probes = sites.select(F.col("site_name").alias("s_name"), F.col("lat").alias("p_lat"),
+                          F.col("lon").alias("p_lon"), F.col("enabled").alias("s_enabled"))
+    key = ["s_name", "p_lat", "p_lon", "s_enabled"]
+    cands = places.where(F.array_contains("key_value", F.lit(token))).select("id", "geohash4", "lat", "lon")
+    hits = distance_join(probes, cands, radius_m).select(*key, F.struct("lon", "lat").alias("_pt"))
+    empty = probes.select(*key, F.lit(None).cast("struct<lon: double, lat: double>").alias("_pt"))
+    g = hits.unionByName(empty).groupBy(*key).agg(F.array_sort(F.collect_list("_pt")).alias("_pts"))
+    return g.select(F.col("s_name").alias("site_name"), F.col("p_lat").alias("lat"), F.col("p_lon").alias("lon"),
+                    F.size("_pts").cast("int").alias("n_points"), multipoint().alias("geojson"))
 
 
 def corridor_geojson(corridor: DataFrame, routes: DataFrame, amenity: str | None = "pub") -> DataFrame:
