@@ -1,13 +1,11 @@
-"""Distances on the WGS84 ellipsoid as staged JVM column expressions.
+"""Distances on the WGS84 ellipsoid.
 
-`add_distance` runs Vincenty's inverse formulae (Survey Review, 1975) with a
-fixed number of unrolled iterations.  Each iteration is its own projection:
-the optimizer keeps projections apart when a non-trivial value is used more
-than once, so the plan grows linearly with the iteration count.  A filter on
-the distance, however, would be pushed down through every projection with
-its aliases inlined, which grows the expression exponentially.  The distance
-therefore leaves through `explode(array(...))`, a generator that no filter on
-its output can be pushed through.  Cheap filters belong before the call.
+`add_distance` runs Vincenty's inverse formulae (Survey Review, 1975) as a
+vectorised numpy kernel over Arrow batches, iterating each pair until it
+converges.  The distance leaves through `explode(array(...))`, a generator
+that no filter on its output can be pushed through, so a later filter on the
+distance never re-evaluates the kernel.  Cheap filters (cell join, bounding
+box) belong before the call, so only candidate pairs reach the kernel.
 
 `add_arc_distance` measures from a point to a great-circle arc: it finds the
 closest point of the arc on the unit sphere, clamps it to the arc's ends and
@@ -19,8 +17,12 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # WGS84 semi-major axis (m) and flattening.
 WGS84_A = 6378137.0
@@ -41,85 +43,86 @@ def _names(n):
     return [f"__g{k}_{i}" for i in range(n)]
 
 
-def add_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
-                 out: str = "dist_m", iterations: int = 6,
-                 converge_tol: float | None = None) -> DataFrame:
-    """Add the WGS84 geodesic distance in metres between two points.
+def vincenty_inverse(lat1, lon1, lat2, lon2, tol: float = 1e-12, max_iter: int = 200):
+    """Vincenty's inverse formulae on WGS84 for numpy arrays of degrees.
 
-    `iterations` fixed-point steps are unrolled; short lines (a few km)
-    converge in two or three, lines across a continent need about ten.
-    With `converge_tol`, a row whose last step still moved the longitude on
-    the auxiliary sphere by more than that many radians gets a NULL
-    distance; this only happens for nearly antipodal points.
-    Coincident points give 0.
+    Returns metres as a float array; NaN where an input is NaN or where the
+    iteration has not settled within `max_iter` steps (nearly antipodal
+    points).  Coincident points give 0.  Every pair iterates until its own
+    longitude on the auxiliary sphere moves by less than `tol` radians.
     """
     f, a, b = WGS84_F, WGS84_A, WGS84_B
-    (L, sU1, cU1, sU2, cU2, lam, lam_prev, sl, cl, ss, cs, sig, sa, c2a,
-     c2sm, C, u2, A, B, ds) = _names(20)
-    rad = math.pi / 180.0
-    d = df.withColumns({
-        # Longitude difference folded into [-180, 180) degrees, in radians.
-        L: (F.pmod(F.col(lon2) - F.col(lon1) + F.lit(540.0), F.lit(360.0)) - F.lit(180.0)) * rad,
-        sU1: F.sin(F.atan((1 - f) * F.tan(F.col(lat1) * rad))),
-        sU2: F.sin(F.atan((1 - f) * F.tan(F.col(lat2) * rad))),
-    })
-    d = d.withColumns({
-        cU1: F.sqrt(F.greatest(F.lit(0.0), 1 - F.col(sU1) * F.col(sU1))),
-        cU2: F.sqrt(F.greatest(F.lit(0.0), 1 - F.col(sU2) * F.col(sU2))),
-        lam: F.col(L),
-        lam_prev: F.col(L),
-    })
+    rad = np.pi / 180.0
+    L = (np.mod(lon2 - lon1 + 540.0, 360.0) - 180.0) * rad
+    U1 = np.arctan((1 - f) * np.tan(lat1 * rad))
+    U2 = np.arctan((1 - f) * np.tan(lat2 * rad))
+    sU1, cU1, sU2, cU2 = np.sin(U1), np.cos(U1), np.sin(U2), np.cos(U2)
+    lam = L.copy()
+    done = np.zeros(L.shape, dtype=bool)
+    ss = cs = sig = c2a = c2sm = np.zeros(L.shape)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        for _ in range(max_iter):
+            sl, cl = np.sin(lam), np.cos(lam)
+            ss = np.sqrt((cU2 * sl) ** 2 + (cU1 * sU2 - sU1 * cU2 * cl) ** 2)
+            cs = sU1 * sU2 + cU1 * cU2 * cl
+            sig = np.arctan2(ss, cs)
+            sa = np.where(ss == 0, 0.0, cU1 * cU2 * sl / ss)
+            c2a = 1 - sa * sa
+            c2sm = np.where(c2a == 0, 0.0, cs - 2 * sU1 * sU2 / c2a)
+            C = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
+            new = L + (1 - C) * f * sa * (sig + C * ss * (c2sm + C * cs * (-1 + 2 * c2sm * c2sm)))
+            done = np.abs(new - lam) <= tol
+            lam = new
+            if done.all():
+                break
+        sl, cl = np.sin(lam), np.cos(lam)
+        ss = np.sqrt((cU2 * sl) ** 2 + (cU1 * sU2 - sU1 * cU2 * cl) ** 2)
+        cs = sU1 * sU2 + cU1 * cU2 * cl
+        sig = np.arctan2(ss, cs)
+        sa = np.where(ss == 0, 0.0, cU1 * cU2 * sl / ss)
+        c2a = 1 - sa * sa
+        c2sm = np.where(c2a == 0, 0.0, cs - 2 * sU1 * sU2 / c2a)
+        u2 = c2a * (a * a - b * b) / (b * b)
+        A = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
+        B = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
+        ds = B * ss * (c2sm + B / 4 * (cs * (-1 + 2 * c2sm * c2sm)
+                                       - B / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
+        dist = b * A * (sig - ds)
+    dist = np.where(ss == 0, 0.0, dist)
+    return np.where(done | (ss == 0), dist, np.nan)
+
+
+@F.pandas_udf(DoubleType())
+def _geodesic_metres(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+    d = vincenty_inverse(lat1.to_numpy(dtype=float, na_value=np.nan), lon1.to_numpy(dtype=float, na_value=np.nan),
+                         lat2.to_numpy(dtype=float, na_value=np.nan), lon2.to_numpy(dtype=float, na_value=np.nan))
+    return pd.Series(pd.array(np.where(np.isnan(d), None, d).tolist(), dtype="Float64")) if np.isnan(d).any() \
+        else pd.Series(d)
+
+
+def geodesic_metres(lat1, lon1, lat2, lon2) -> Column:
+    """Column: WGS84 geodesic distance in metres (NULL for nearly antipodal
+    points, where the iteration does not settle)."""
+    return _geodesic_metres(*[F.col(c) if isinstance(c, str) else c for c in (lat1, lon1, lat2, lon2)])
 
-    def sigma_terms(frame):
-        frame = frame.withColumns({sl: F.sin(F.col(lam)), cl: F.cos(F.col(lam))})
-        frame = frame.withColumns({
-            ss: F.sqrt(
-                F.pow(F.col(cU2) * F.col(sl), 2)
-                + F.pow(F.col(cU1) * F.col(sU2) - F.col(sU1) * F.col(cU2) * F.col(cl), 2)),
-            cs: F.col(sU1) * F.col(sU2) + F.col(cU1) * F.col(cU2) * F.col(cl),
-        })
-        frame = frame.withColumns({
-            sig: F.atan2(F.col(ss), F.col(cs)),
-            sa: F.when(F.col(ss) == 0, F.lit(0.0))
-                 .otherwise(F.col(cU1) * F.col(cU2) * F.col(sl) / F.col(ss)),
-        })
-        frame = frame.withColumn(c2a, 1 - F.col(sa) * F.col(sa))
-        frame = frame.withColumn(
-            c2sm, F.when(F.col(c2a) == 0, F.lit(0.0))
-            .otherwise(F.col(cs) - 2 * F.col(sU1) * F.col(sU2) / F.col(c2a)))
-        return frame
-
-    for _ in range(iterations):
-        d = sigma_terms(d)
-        d = d.withColumn(C, f / 16 * F.col(c2a) * (4 + f * (4 - 3 * F.col(c2a))))
-        d = d.withColumns({
-            lam_prev: F.col(lam),
-            lam: F.col(L) + (1 - F.col(C)) * f * F.col(sa) * (
-                F.col(sig) + F.col(C) * F.col(ss) * (
-                    F.col(c2sm) + F.col(C) * F.col(cs) * (-1 + 2 * F.col(c2sm) * F.col(c2sm)))),
-        })
-    d = sigma_terms(d)
-    d = d.withColumn(u2, F.col(c2a) * ((a * a - b * b) / (b * b)))
-    d = d.withColumns({
-        A: 1 + F.col(u2) / 16384 * (4096 + F.col(u2) * (-768 + F.col(u2) * (320 - 175 * F.col(u2)))),
-        B: F.col(u2) / 1024 * (256 + F.col(u2) * (-128 + F.col(u2) * (74 - 47 * F.col(u2)))),
-    })
-    d = d.withColumn(ds, F.col(B) * F.col(ss) * (
-        F.col(c2sm) + F.col(B) / 4 * (
-            F.col(cs) * (-1 + 2 * F.col(c2sm) * F.col(c2sm))
-            - F.col(B) / 6 * F.col(c2sm) * (-3 + 4 * F.col(ss) * F.col(ss))
-            * (-3 + 4 * F.col(c2sm) * F.col(c2sm)))))
-    dist = b * F.col(A) * (F.col(sig) - F.col(ds))
-    if converge_tol is not None:
-        dist = F.when(F.abs(F.col(lam) - F.col(lam_prev)) <= converge_tol, dist)
-    dist = F.when(F.col(ss) == 0, F.lit(0.0)).otherwise(dist)
+
+def add_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
+                 out: str = "dist_m") -> DataFrame:
+    """Add the WGS84 geodesic distance in metres between two points.
+
+    The distance is a numeric kernel run over Arrow batches of rows (one
+    vectorised numpy pass per batch), with each pair iterated to
+    convergence.  Written as column expressions the unrolled iterations
+    exceed the size of one compiled method and fall back to interpreted
+    evaluation, which is far slower.  Callers apply their cheap filters
+    (cell join, bounding box) first, so only candidate pairs reach it.
+    """
     keep = [c for c in df.columns if c != out]
-    return d.select(*keep, F.explode(F.array(dist)).alias(out))
+    return df.select(*keep, F.explode(F.array(geodesic_metres(lat1, lon1, lat2, lon2))).alias(out))
 
 
 def add_arc_distance(df: DataFrame, lat: str, lon: str, lat1: str, lon1: str,
-                     lat2: str, lon2: str, out: str = "dist_m",
-                     iterations: int = 5) -> DataFrame:
+                     lat2: str, lon2: str, out: str = "dist_m") -> DataFrame:
     """Add the distance in metres from a point to the great-circle arc
     between two ends, ends included.
 
@@ -179,7 +182,7 @@ def add_arc_distance(df: DataFrame, lat: str, lon: str, lat1: str, lon1: str,
         clat: F.when(F.col(inside), foot_lat).otherwise(end_lat),
         clon: F.when(F.col(inside), foot_lon).otherwise(end_lon),
     })
-    d = add_distance(d, lat, lon, clat, clon, out=out, iterations=iterations)
+    d = add_distance(d, lat, lon, clat, clon, out=out)
     keep = [c for c in df.columns if c != out]
     return d.select(*keep, out)
 

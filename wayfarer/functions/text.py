@@ -15,8 +15,12 @@ TAG_STRIP_CHARS = "'\",{}"
 # the words of a name.  (Java's \W is ASCII-only, so it is spelled out.)
 NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
 
-# Trailing white space, Unicode-aware.
-TRAILING_SPACE = r"(?U)\s+$"
+# White space removed from the end of a line: the characters Python's
+# str.isspace accepts (ASCII controls 9-13 and 28-31, space, NEL, NBSP and
+# the Unicode space separators, line and paragraph separators).
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c) -> Column:
@@ -41,7 +45,8 @@ def xml_escape(c) -> Column:
 
 
 def rstrip(c) -> Column:
-    return F.regexp_replace(_col(c), TRAILING_SPACE, "")
+    """Remove trailing white space (a character-set trim, no regex)."""
+    return F.rtrim(_col(c), F.lit(WHITESPACE))
 
 
 def name_words(c) -> Column:

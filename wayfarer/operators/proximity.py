@@ -29,10 +29,6 @@ from ..functions.grid import band_height, cell_of, covering_cells, lon_gap, sear
 from ..functions.text import shortest_decimal
 from ..session import size_at_most
 
-# Iterations of Vincenty's method; searches of a few km converge in three.
-SEARCH_ITERATIONS = 5
-
-
 def rating_label(rating="rating"):
     """'Rating: 4.5 out of 5', or 'Rating: (not rated)'."""
     r = F.col(rating)
@@ -46,8 +42,7 @@ def distinct_probes(positions: DataFrame, key: str = "position_id") -> DataFrame
 
 
 def distance_join(probes: DataFrame, places: DataFrame, radius_m: float,
-                  keys: tuple[tuple[str, str], ...] = (), probe_lat="p_lat", probe_lon="p_lon",
-                  iterations: int = SEARCH_ITERATIONS) -> DataFrame:
+                  keys: tuple[tuple[str, str], ...] = (), probe_lat="p_lat", probe_lon="p_lon") -> DataFrame:
     """All (probe, place) pairs within `radius_m` metres, with `dist_m`.
 
     `probes` must carry `probe_lat` / `probe_lon`; `places` carries `lat` /
@@ -63,7 +58,7 @@ def distance_join(probes: DataFrame, places: DataFrame, radius_m: float,
     dlat, dlon = search_box(F.col(probe_lat), radius_m)
     boxed = joined.where((F.abs(F.col(probe_lat) - F.col("lat")) <= dlat)
                          & (lon_gap(probe_lon, "lon") <= dlon))
-    d = add_distance(boxed, probe_lat, probe_lon, "lat", "lon", out="dist_m", iterations=iterations)
+    d = add_distance(boxed, probe_lat, probe_lon, "lat", "lon", out="dist_m")
     return d.where(F.col("dist_m") <= F.lit(radius_m))
 
 
@@ -221,21 +216,19 @@ def site_nearest_pubs(places: DataFrame, sites: DataFrame, k: int = 10,
     return ranked.select("geohash", F.col("rank").cast("int").alias("rank"), "id", "name", "dist_m")
 
 
-def measure_distances(positions: DataFrame, sites: DataFrame, max_sites: int = 100_000,
-                      iterations: int = 14) -> DataFrame:
+def measure_distances(positions: DataFrame, sites: DataFrame, max_sites: int = 100_000) -> DataFrame:
     """Distance from every distinct position to every site.
 
-    Every pair is wanted, so the sites are broadcast to the positions; the
-    site count is checked against `max_sites` first.  Long lines need more
-    iterations than local searches; a pair whose iteration has not settled
-    (nearly antipodal points) gets a NULL distance.
+    Every pair is wanted, so the sites are broadcast to the positions once
+    their count is checked against `max_sites`; above it the pairing is a
+    shuffled join.  A pair whose iteration does not settle (nearly antipodal
+    points) gets a NULL distance.
     """
     probes = positions.select("position_id", "lat", "lon").dropDuplicates(["position_id"])
     s = sites.select("site_name", F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon"))
     s = F.broadcast(s) if size_at_most(s, max_sites) else s
     pairs = probes.crossJoin(s)
-    d = add_distance(pairs, "lat", "lon", "site_lat", "site_lon", out="dist_m",
-                     iterations=iterations, converge_tol=1e-11)
+    d = add_distance(pairs, "lat", "lon", "site_lat", "site_lon", out="dist_m")
     return d.select("position_id", "site_name", "site_lat", "site_lon", "dist_m")
 
 

@@ -22,9 +22,31 @@ PLACES_SCHEMA = (
 PLACE_KEY = ["geohash4", "amenity", "id"]
 
 
+# Raw tables whose rows carry heavy per-row work (text parsing, geometry).
+SPREAD_TABLES = ("osm_nodes", "place_lines", "gazetteer_rows", "review_pages", "visitor_positions",
+                 "routes")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw input table from a folder of Parquet tables."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One raw input table from a folder of Parquet tables.
+
+    A large input arrives in many file splits and is left as it is.  An
+    input stored as a few unsplittable row groups arrives in fewer splits
+    than the cluster has cores; such a scan is spread round-robin over the
+    default parallelism, so the per-row parsing that follows runs on every
+    core instead of one.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if name in SPREAD_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin `df` over the default parallelism when it has fewer
+    partitions than that; otherwise return it unchanged."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
