@@ -93,19 +93,17 @@ def write_places_partitioned(spark: SparkSession, data_dir: str, out_dir: str |
         "geohash2", "geohash4", "amenity", "id", "name", "lat", "lon")
 
 
-def dedupe_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the first half of the source files as the stored table, then
-    merge the rest in: stored keys keep their row, new keys are appended."""
-    out = out_dir or run_dir(spark, "dedupe_places")
-    rows, _ = pl.clean_place_lines(_lines(spark, data_dir))
-    files = rows.select("source_file").distinct()
-    n_files = files.count()
-    first_half = files.orderBy("source_file").limit(n_files // 2)
-    stored_rows = rows.join(F.broadcast(first_half), "source_file", "left_semi").drop("source_file")
-    new_rows = rows.join(F.broadcast(first_half), "source_file", "left_anti").drop("source_file")
+def merge_places(spark: SparkSession, stored_lines: DataFrame, new_lines: DataFrame,
+                 out_dir: str | None = None) -> DataFrame:
+    """Load `stored_lines` as the stored places table, then merge
+    `new_lines` into it: stored keys keep their row, new keys are appended.
+    Returns the merged table with `origin` ('stored' or 'new') per key."""
+    out = out_dir or run_dir(spark, "merge_places")
+    stored_rows, _ = pl.clean_place_lines(stored_lines)
+    new_rows, _ = pl.clean_place_lines(new_lines)
+    stored_rows, new_rows = stored_rows.drop("source_file"), new_rows.drop("source_file")
     merged = pl.dedupe_places(new_rows, stored_rows)
-    stored = pl.latest_per_key(stored_rows).select(*pl.PLACE_COLUMNS)
-    append_new_places(stored, f"{out}/places")
+    append_new_places(pl.latest_per_key(stored_rows).select(*pl.PLACE_COLUMNS), f"{out}/places")
     append_new_places(merged.where(F.col("origin") == "new").select(*pl.PLACE_COLUMNS), f"{out}/places")
     table = read_places(spark, f"{out}/places")
     origin = merged.select(*pl.PLACE_KEY, "origin")
