@@ -95,7 +95,9 @@ def decode_box(cell) -> tuple[Column, Column, Column, Column]:
     """(south, west, north, east) of the box a geohash cell covers.
 
     Works for any cell length from 1 to 12, including a column holding cells
-    of mixed lengths.
+    of mixed lengths.  Each bit step mentions its input twice, so decode a
+    stored or aggregated cell column, not an expression that a filter would
+    inline into every step.
     """
     c = _col(cell)
     n_chars = F.length(c)
