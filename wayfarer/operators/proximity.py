@@ -69,6 +69,50 @@ def top_k(pairs: DataFrame, probe_key, order, k: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+# Inner search rings of the nearest searches, as fractions of the radius.
+RING_FRACTIONS = (1 / 16, 1 / 4)
+
+
+def nearest_k(probes: DataFrame, cands: DataFrame, probe_key: str, k: int, radius_m: float,
+              keys: tuple[tuple[str, str], ...], order, rounded_below: bool) -> DataFrame:
+    """The k nearest candidates of every probe, ranked by `order` (which
+    starts with the distance rounded to centimetres, `dist_m`).
+
+    rounded_below=False keeps candidates whose unrounded distance is at most
+    `radius_m`; True keeps those whose rounded distance is below it.
+
+    The search expands in rings.  Each probe is first joined only with the
+    candidates within a small ring; a probe whose k-th candidate there is
+    closer (after rounding) than the ring's edge is final, because every
+    candidate outside the ring is farther.  Only the other probes move on
+    to the next ring and finally to the full radius.  In a dense city most
+    probes finish in the first ring, so the number of pairs formed follows
+    the density needed for k results instead of everything within the
+    radius.  The answer is exactly that of a single full-radius search.
+    """
+    parts = []
+    remaining = probes
+    for frac in RING_FRACTIONS:
+        r = round(radius_m * frac, 2)
+        pairs = distance_join(remaining, cands, r, keys=keys).withColumn("dist_m", F.round("dist_m", 2))
+        ranked = top_k(pairs, probe_key, order, k)
+        kth = F.max(F.when(F.col("rank") == k, F.col("dist_m"))).over(Window.partitionBy(probe_key))
+        ranked = ranked.withColumn("_kth", kth)
+        final = ranked.where(F.col("_kth") < F.lit(r)).drop("_kth")
+        parts.append(final)
+        remaining = remaining.join(final.where(F.col("rank") == 1).select(probe_key), probe_key, "left_anti")
+    if rounded_below:
+        pairs = distance_join(remaining, cands, radius_m + 0.005, keys=keys).withColumn("dist_m", F.round("dist_m", 2))
+        pairs = pairs.where(F.col("dist_m") < F.lit(radius_m))
+    else:
+        pairs = distance_join(remaining, cands, radius_m, keys=keys).withColumn("dist_m", F.round("dist_m", 2))
+    parts.append(top_k(pairs, probe_key, order, k))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _probe_frame(positions: DataFrame, key: str = "position_id") -> DataFrame:
     return (distinct_probes(positions, key)
             .select(key, F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"),
@@ -100,9 +144,8 @@ def nearest_within_ranked(places: DataFrame, positions: DataFrame, k: int = 10,
     tokens = F.array_distinct(F.filter("key_value", lambda t: t.startswith("amenity=")))
     cands = places.select("geohash4", F.col("amenity").alias("place_amenity"), "id", "name",
                           "lat", "lon", "rating", F.explode(tokens).alias("token"))
-    pairs = distance_join(probes, cands, radius_m, keys=(("p_token", "token"),))
-    pairs = pairs.withColumn("dist_m", F.round("dist_m", 2))
-    return top_k(pairs, "position_id", ["dist_m", "id", "geohash4", "place_amenity"], k)
+    return nearest_k(probes, cands, "position_id", k, radius_m, (("p_token", "token"),),
+                     ["dist_m", "id", "geohash4", "place_amenity"], rounded_below=False)
 
 
 def nearest_in_cell(places: DataFrame, positions: DataFrame, k: int = 10,
@@ -130,10 +173,9 @@ def nearest_in_cell_ranked(places: DataFrame, positions: DataFrame, k: int = 10,
         .withColumn("place_amenity", F.col("amenity"))
     # A rounded distance below the radius means an unrounded one below it
     # plus half a centimetre.
-    pairs = distance_join(probes, cands, radius_m + 0.005,
-                          keys=(("p_cell", "geohash4"), ("p_amenity", "amenity")))
-    pairs = pairs.withColumn("dist_m", F.round("dist_m", 2)).where(F.col("dist_m") < F.lit(radius_m))
-    return top_k(pairs, "position_id", ["dist_m", "id", "geohash4"], k)
+    return nearest_k(probes, cands, "position_id", k, radius_m,
+                     (("p_cell", "geohash4"), ("p_amenity", "amenity")),
+                     ["dist_m", "id", "geohash4"], rounded_below=True)
 
 
 def _label(lat="lat", lon="lon"):
@@ -159,9 +201,8 @@ def nearest_by_tags_in_cell(places: DataFrame, positions: DataFrame, tokens=TAG_
     probes = _tag_probes(positions).withColumn("p_cell", geohash(F.col("p_lat"), F.col("p_lon"), 4))
     cands = (places.where(F.arrays_overlap("key_value", F.array(*[F.lit(t) for t in tokens])))
              .select("geohash4", "amenity", "id", "name", "lat", "lon"))
-    pairs = distance_join(probes, cands, radius_m + 0.005, keys=(("p_cell", "geohash4"),))
-    pairs = pairs.withColumn("dist_m", F.round("dist_m", 2)).where(F.col("dist_m") < F.lit(radius_m))
-    return _tag_columns(top_k(pairs, "position_id", ["dist_m", "id", "amenity"], k))
+    return _tag_columns(nearest_k(probes, cands, "position_id", k, radius_m, (("p_cell", "geohash4"),),
+                                  ["dist_m", "id", "amenity", "geohash4"], rounded_below=True))
 
 
 def nearest_by_tags_within(places: DataFrame, positions: DataFrame, tokens=TAG_TOKENS,
@@ -170,8 +211,8 @@ def nearest_by_tags_within(places: DataFrame, positions: DataFrame, tokens=TAG_T
     probes = _tag_probes(positions)
     cands = (places.where(F.arrays_overlap("key_value", F.array(*[F.lit(t) for t in tokens])))
              .select("geohash4", "amenity", "id", "name", "lat", "lon"))
-    pairs = distance_join(probes, cands, radius_m).withColumn("dist_m", F.round("dist_m", 2))
-    return _tag_columns(top_k(pairs, "position_id", ["dist_m", "id", "amenity"], k))
+    return _tag_columns(nearest_k(probes, cands, "position_id", k, radius_m, (),
+                                  ["dist_m", "id", "amenity", "geohash4"], rounded_below=False))
 
 
 def nearest_by_all_tags(places: DataFrame, positions: DataFrame, tokens=TAG_TOKENS,
@@ -188,9 +229,8 @@ def nearest_by_all_tags(places: DataFrame, positions: DataFrame, tokens=TAG_TOKE
     cands = (places.where(has_all)
              .select("geohash4", "amenity", "id", "name", "lat", "lon",
                      F.explode(cell_tokens).alias("cell_token")))
-    pairs = distance_join(probes, cands, radius_m + 0.005, keys=(("p_cell", "cell_token"),))
-    pairs = pairs.withColumn("dist_m", F.round("dist_m", 2)).where(F.col("dist_m") < F.lit(radius_m))
-    return _tag_columns(top_k(pairs, "position_id", ["dist_m", "id", "amenity"], k))
+    return _tag_columns(nearest_k(probes, cands, "position_id", k, radius_m, (("p_cell", "cell_token"),),
+                                  ["dist_m", "id", "amenity", "geohash4"], rounded_below=True))
 
 
 def within_radius(places: DataFrame, positions: DataFrame, radius_m: float = 500.0) -> DataFrame:
@@ -211,8 +251,8 @@ def site_nearest_pubs(places: DataFrame, sites: DataFrame, k: int = 10,
     probes = sites.select("geohash", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
     cands = (places.where(F.array_contains("key_value", F.lit(token)))
              .select("geohash4", "amenity", "id", "name", "lat", "lon"))
-    pairs = distance_join(probes, cands, radius_m).withColumn("dist_m", F.round("dist_m", 2))
-    ranked = top_k(pairs, "geohash", ["dist_m", "id", "geohash4", "amenity"], k)
+    ranked = nearest_k(probes, cands, "geohash", k, radius_m, (),
+                       ["dist_m", "id", "geohash4", "amenity"], rounded_below=False)
     return ranked.select("geohash", F.col("rank").cast("int").alias("rank"), "id", "name", "dist_m")
 
 
