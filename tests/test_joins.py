@@ -229,3 +229,22 @@ def test_place_selection_by_cell(spark):
     places = _places(spark, [(51.5, -0.1), (51.5, -0.1), (10.0, 10.0)])
     places = places.withColumn("geohash4", F.when(F.col("id") == 2, "s1z0").otherwise("gcpv"))
     assert se.places_in_cell(places, None, "pub").count() == 2
+
+
+def test_ring_search_equals_single_pass(spark, monkeypatch):
+    """With rings forced on, the nearest search returns exactly what one
+    full-radius pass returns, on a made-up dense cluster plus outliers."""
+    rng = np.random.default_rng(5)
+    pts = [(51.5 + rng.normal(0, 0.002), -0.12 + rng.normal(0, 0.003)) for _ in range(400)]
+    pts += [(51.5 + rng.normal(0, 0.03), -0.12 + rng.normal(0, 0.05)) for _ in range(100)]
+    places = _places(spark, [(round(a, 7), round(b, 7)) for a, b in pts])
+    probes = spark.createDataFrame([(i, 51.5 + rng.normal(0, 0.02), -0.12 + rng.normal(0, 0.03), "pub")
+                                    for i in range(60)],
+                                   "position_id bigint, lat double, lon double, amenity string")
+    monkeypatch.setattr(px, "RING_DENSITY_PER_RESULT", 0)
+    ringed = px.nearest_within(places, probes).toPandas()
+    monkeypatch.setattr(px, "RING_FRACTIONS", ())
+    single = px.nearest_within(places, probes).toPandas()
+    from .compare import assert_same
+    assert_same(ringed, single, name="rings")
+    assert len(single) == 600

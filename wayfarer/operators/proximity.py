@@ -71,6 +71,22 @@ def top_k(pairs: DataFrame, probe_key, order, k: int) -> DataFrame:
 
 # Inner search rings of the nearest searches, as fractions of the radius.
 RING_FRACTIONS = (1 / 16, 1 / 4)
+# Rings are used when some radius-sized grid cell holds more than this many
+# candidates per wanted result (per join key); below it a full-radius search
+# forms at most a few thousand pairs per probe and extra passes cost more
+# than they save.
+RING_DENSITY_PER_RESULT = 64
+
+
+def densest_cell(cands: DataFrame, radius_m: float, place_keys=()) -> int:
+    """Candidates in the fullest radius-sized grid cell (per join key).
+
+    One aggregate over the candidates; a single number reaches the driver.
+    """
+    h = band_height(radius_m)
+    counts = cands.groupBy(cell_of("lat", "lon", h).alias("_cell"), *place_keys).count()
+    top = counts.agg(F.max("count")).first()[0]
+    return int(top or 0)
 
 
 def nearest_k(probes: DataFrame, cands: DataFrame, probe_key: str, k: int, radius_m: float,
@@ -89,10 +105,12 @@ def nearest_k(probes: DataFrame, cands: DataFrame, probe_key: str, k: int, radiu
     probes finish in the first ring, so the number of pairs formed follows
     the density needed for k results instead of everything within the
     radius.  The answer is exactly that of a single full-radius search.
+    Where no grid cell is dense (see `densest_cell`) the rings are skipped.
     """
     parts = []
     remaining = probes
-    for frac in RING_FRACTIONS:
+    dense = densest_cell(cands, radius_m, [b for _, b in keys]) > RING_DENSITY_PER_RESULT * k
+    for frac in (RING_FRACTIONS if dense else ()):
         r = round(radius_m * frac, 2)
         pairs = distance_join(remaining, cands, r, keys=keys).withColumn("dist_m", F.round("dist_m", 2))
         ranked = top_k(pairs, probe_key, order, k)
