@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from wayfarer.functions.geodesic import add_distance, vincenty_inverse
 from wayfarer.functions.geohash import cell_centre, decode_box, geohash, with_cells
 
-# Coordinates and the geohashes recorded with them in the original project's
-# comments and samples (the 13-character one is compared on 12 characters).
+# Published coordinates with their standard geohashes (a 13-character hash
+# is compared on its first 12 characters).
 KNOWN_GEOHASHES = [
     (50.4474203, 30.5265874, "u8vwyxsv909r"),
     (48.857744, 2.357768, "u09tvwkbgzx5"),

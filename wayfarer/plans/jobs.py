@@ -188,8 +188,10 @@ def dedupe_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_gazetteer_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact deduplication meets the approximate contract with no false
-    drops: the shuffle spills, so no in-memory filter is needed."""
+    """Rows whose (geohash7, name, city) was probably seen before are
+    dropped.  The grouping is exact, which is the approximate result with no
+    false drops; the shuffle spills to disk, so no in-memory filter is
+    needed."""
     return gz.dedupe_report(read_table(spark, data_dir, "gazetteer_rows")).select(
         "geohash7", "name", "city", "osm_id")
 
