@@ -97,13 +97,15 @@ def clean_place_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_per_key(rows: DataFrame, key=PLACE_KEY, extra=("line_id",)) -> DataFrame:
     """One row per key: the latest date_time wins, then the highest line_id.
 
-    An aggregate with `max_by`, which combines map-side, so a key repeated
-    in a third of all rows is reduced inside each task before the shuffle.
+    One `max_by` per column, all under the same ordering (unique, since
+    line_id is), so every column comes from the same winning row.  Kept
+    apart, a column nobody reads is pruned together with the parsing that
+    produces it.  `max_by` combines map-side, so a key repeated in a third
+    of all rows is reduced inside each task before the shuffle.
     """
+    order = F.struct("date_time", *extra)
     cols = [c for c in rows.columns if c not in key]
-    agg = rows.groupBy(*key).agg(
-        F.max_by(F.struct(*cols), F.struct("date_time", *extra)).alias("_r"))
-    return agg.select(*key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    return rows.groupBy(*key).agg(*[F.max_by(c, order).alias(c) for c in cols])
 
 
 def load_places(lines: DataFrame) -> DataFrame:
