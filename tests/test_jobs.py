@@ -208,3 +208,12 @@ def test_plans_keep_python_out_of_the_row_path(spark, root):
 def test_clip_bbox_pushes_filters(spark, root):
     plan = jobs.clip_bbox(spark, _folder(root))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(lon), IsNotNull(lat), GreaterThanOrEqual(lon" in plan
+
+
+def test_replace_table_keeps_versions_and_reads_newest(spark):
+    from wayfarer.sources.tables import read_current, replace_table
+    path = os.path.join(tempfile.mkdtemp(prefix="wayfarer-versions-"), "sites")
+    replace_table(spark.createDataFrame([("a", 1)], "name string, n int"), path)
+    replace_table(spark.createDataFrame([("b", 2), ("c", 3)], "name string, n int"), path)
+    assert sorted(r.name for r in read_current(spark, path).collect()) == ["b", "c"]
+    assert len([d for d in os.listdir(path) if d.startswith("v=")]) == 2

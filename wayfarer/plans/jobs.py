@@ -22,7 +22,8 @@ from ..operators import routes as ro
 from ..operators import search as se
 from ..session import run_dir
 from ..sources import place_lines as lines_src
-from ..sources.tables import append_new_places, read_places, read_table, write_sorted
+from ..sources.tables import (append_new_places, read_current, read_places, read_table, replace_table,
+                              write_sorted)
 
 
 def _lines(spark, data_dir):
@@ -162,7 +163,7 @@ def build_node_documents(spark: SparkSession, data_dir: str, out_dir: str | None
     docs = nd.node_documents(_nodes(spark, data_dir))
     stored = docs.withColumn("obj", F.parse_json("doc")).drop("doc")
     write_sorted(stored, f"{out}/table", ["geo_20km", "id"])
-    docs.select("doc").write.mode("overwrite").option("compression", "gzip").text(f"{out}/json")
+    docs.select("doc").write.mode("errorifexists").option("compression", "gzip").text(f"{out}/json")
     back = spark.read.parquet(f"{out}/table")
     return back.select("id", "geo_20km", "ts", "lat", "lon", F.to_json("obj").alias("doc"))
 
@@ -179,7 +180,7 @@ def load_gazetteer(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or run_dir(spark, "gazetteer")
     g, rejects = gz.load_gazetteer(read_table(spark, data_dir, "gazetteer_rows"))
     write_sorted(g, f"{out}/gazetteer", ["geohash7", "name", "city"])
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
     return spark.read.parquet(f"{out}/gazetteer")
 
 
@@ -336,10 +337,11 @@ def format_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the keyed sites table, replace the stored one, read it back."""
+    """Build the keyed sites table and make it the stored one as a whole;
+    return the stored table as readers now see it."""
     out = out_dir or run_dir(spark, "sites")
-    se.build_sites(_sites(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/sites")
-    return spark.read.parquet(f"{out}/sites")
+    replace_table(se.build_sites(_sites(spark, data_dir)), f"{out}/sites")
+    return read_current(spark, f"{out}/sites")
 
 
 def site_nearest_pubs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,5 +108,6 @@ def place_line(places: DataFrame) -> DataFrame:
 
 
 def write_place_lines(lines: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write a `line` column as compressed text files."""
-    lines.select("line").write.mode("overwrite").option("compression", compression).text(path)
+    """Write a `line` column as compressed text files into a new folder
+    (the path must not exist yet)."""
+    lines.select("line").write.mode("errorifexists").option("compression", compression).text(path)

@@ -10,6 +10,9 @@ cell, documents and token postings sorted by their keys.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -97,5 +100,26 @@ def read_places(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PLACES_SCHEMA).parquet(path)
 
 
-def write_sorted(df: DataFrame, path: str, sort_cols, mode: str = "overwrite") -> None:
+def write_sorted(df: DataFrame, path: str, sort_cols, mode: str = "errorifexists") -> None:
+    """Write `df` range-partitioned and sorted by `sort_cols`.  By default
+    the path must not exist yet; nothing already stored is removed."""
     _write_sorted_by_range(df, list(sort_cols), path, mode)
+
+
+def replace_table(df: DataFrame, path: str) -> str:
+    """Make `df` the whole content of the table at `path` without removing
+    anything: it is written as a new version folder `v=<time>-<id>` and
+    readers (`read_current`) see only the newest version.  Returns the
+    version name."""
+    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/v={version}")
+    return version
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table written by `replace_table`.  Finding
+    it is one aggregate over the version folder names (partition values);
+    the read itself is pruned to that one folder."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("v")).first()[0]
+    return versions.where(F.col("v") == F.lit(newest)).drop("v")
