@@ -248,3 +248,55 @@ def test_ring_search_equals_single_pass(spark, monkeypatch):
     from .compare import assert_same
     assert_same(ringed, single, name="rings")
     assert len(single) == 600
+
+
+def _py_geohash(lat, lon, n):
+    """Plain Python geohash encoder, for checking."""
+    x = min(max(int(np.floor((lon + 180) / 360 * 2 ** 30)), 0), 2 ** 30 - 1)
+    y = min(max(int(np.floor((lat + 90) / 180 * 2 ** 30)), 0), 2 ** 30 - 1)
+    alphabet = "0123456789bcdefghjkmnpqrstuvwxyz"
+    bits = []
+    for i in range(30):
+        bits += [(x >> (29 - i)) & 1, (y >> (29 - i)) & 1]
+    return "".join(alphabet[int("".join(map(str, bits[5 * c:5 * c + 5])), 2)] for c in range(n))
+
+
+def _py_neighbours(lat, lon):
+    x = min(max(int(np.floor((lon + 180) / 360 * 2 ** 30)), 0), 2 ** 30 - 1) >> 20
+    y = min(max(int(np.floor((lat + 90) / 180 * 2 ** 30)), 0), 2 ** 30 - 1) >> 20
+    out = set()
+    for dy in (-1, 0, 1):
+        for dx in (-1, 0, 1):
+            if 0 <= y + dy < 1024:
+                out.add(_py_geohash((y + dy + 0.5) * 180 / 1024 - 90, ((x + dx) % 1024 + 0.5) * 360 / 1024 - 180, 4))
+    return out
+
+
+def test_neighbour_cells_edges(spark):
+    from wayfarer.functions.geohash import neighbour_cells
+    # Made-up points: London, next to the antimeridian, next to the north pole.
+    pts = [(51.506712, -0.127235), (-17.3, 179.999), (89.99, 10.0)]
+    df = spark.createDataFrame(pts, "lat double, lon double")
+    got = [set(r[0]) for r in df.select(neighbour_cells(F.col("lat"), F.col("lon"), 4)).collect()]
+    for (la, lo), cells in zip(pts, got):
+        assert cells == _py_neighbours(la, lo)
+        assert _py_geohash(la, lo, 4) in cells
+    assert len(got[0]) == 9 and len(got[2]) == 6
+
+
+def test_nearest_in_neighbour_cells_equals_brute_force(spark, root):
+    path = os.path.join(root, "sf0.01")
+    places = jobs._places(spark, path).toPandas()
+    pos = spark.read.parquet(f"{path}/visitor_positions.parquet").dropDuplicates(["position_id"]) \
+        .where(F.col("amenity").isNotNull()).toPandas().head(200)
+    got = jobs.nearest_in_neighbour_cells(spark, path).toPandas()
+    from wayfarer.functions.geodesic import vincenty_inverse
+    for p in pos.itertuples():
+        cells = _py_neighbours(p.lat, p.lon)
+        c = places[(places.amenity == p.amenity) & places.geohash4.isin(cells)].copy()
+        if len(c):
+            c["d"] = np.round(vincenty_inverse(np.full(len(c), p.lat), np.full(len(c), p.lon),
+                                               c["lat"].to_numpy(), c["lon"].to_numpy()) + 1e-9, 2)
+            c = c[c.d < 5000].sort_values(["d", "id", "geohash4"]).head(10)
+        mine = got[got.position_id == p.position_id].sort_values("rank")
+        assert mine["id"].tolist() == c["id"].tolist(), p.position_id

@@ -121,3 +121,23 @@ def cell_centre(cell) -> tuple[Column, Column]:
     """(lat, lon) of the centre of a geohash cell's box."""
     south, west, north, east = decode_box(cell)
     return (south + north) / 2, (west + east) / 2
+
+
+def neighbour_cells(lat, lon, precision: int = 4) -> Column:
+    """Array of the cell of (lat, lon) at `precision` and its up to eight
+    neighbours (fewer next to a pole; longitude wraps at the antimeridian).
+
+    Neighbours are found from the integer cell indices, then each is
+    encoded from its centre point, so no cell text is ever decoded.
+    """
+    n_bits = 5 * precision
+    nx, ny = (n_bits + 1) // 2, n_bits // 2
+    x = F.shiftright(lon_bits(lon), _BITS - nx)
+    y = F.shiftright(lat_bits(lat), _BITS - ny)
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                        for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    inside = F.filter(offsets, lambda o: (y + o["dy"] >= 0) & (y + o["dy"] < F.lit(1 << ny)))
+    w, h = 360.0 / (1 << nx), 180.0 / (1 << ny)
+    return F.transform(inside, lambda o: geohash(
+        (y + o["dy"] + F.lit(0.5)) * F.lit(h) - F.lit(90.0),
+        (F.pmod(x + o["dx"], F.lit(1 << nx)) + F.lit(0.5)) * F.lit(w) - F.lit(180.0), precision))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geodesic import add_distance
-from ..functions.geohash import geohash
+from ..functions.geohash import geohash, neighbour_cells
 from ..functions.grid import band_height, cell_of, covering_cells, lon_gap, search_box
 from ..functions.text import shortest_decimal
 from ..session import size_at_most
@@ -196,6 +196,28 @@ def nearest_in_cell_ranked(places: DataFrame, positions: DataFrame, k: int = 10,
                      ["dist_m", "id", "geohash4"], rounded_below=True)
 
 
+def nearest_in_neighbour_cells(places: DataFrame, positions: DataFrame, k: int = 10,
+                               radius_m: float = 5000.0) -> DataFrame:
+    """The quick search over the position's 4-character cell and its eight
+    neighbours: candidates of the wanted amenity (the column, exactly) whose
+    geohash4 is one of those cells, rounded distance below radius_m, ranked
+    by rounded distance, then id, then geohash4.  Unlike nearest_in_cell it
+    finds places just across a cell edge.
+
+    Each probe row is exploded into its (up to) nine cells; a place matches
+    exactly one of them, so no pair is formed twice."""
+    probes = (_probe_frame(positions)
+              .where(F.col("amenity").isNotNull())
+              .select("position_id", "p_lat", "p_lon", F.col("amenity").alias("p_amenity"),
+                      F.explode(neighbour_cells(F.col("p_lat"), F.col("p_lon"), 4)).alias("p_cell")))
+    cands = places.select("geohash4", "amenity", "id", "name", "lat", "lon", "rating") \
+        .withColumn("place_amenity", F.col("amenity"))
+    ranked = nearest_k(probes, cands, "position_id", k, radius_m,
+                       (("p_cell", "geohash4"), ("p_amenity", "amenity")),
+                       ["dist_m", "id", "geohash4"], rounded_below=True)
+    return _nearest_columns(ranked)
+
+
 def _label(lat="lat", lon="lon"):
     """'(lat, lon)' with each number in shortest decimal text."""
     return F.concat(F.lit("("), shortest_decimal(lat), F.lit(", "), shortest_decimal(lon), F.lit(")"))

@@ -308,6 +308,11 @@ def nearest_in_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return px.nearest_in_cell(_places(spark, data_dir), _positions(spark, data_dir))
 
 
+def nearest_in_neighbour_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quick cell search widened to the 8 neighbouring 4-character cells."""
+    return px.nearest_in_neighbour_cells(_places(spark, data_dir), _positions(spark, data_dir))
+
+
 def nearest_by_tags_in_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return px.nearest_by_tags_in_cell(_places(spark, data_dir), _positions(spark, data_dir))
 
