@@ -11,7 +11,10 @@ search here is one join for a whole table of probes:
 3. a bounding-box test drops most of the remaining pairs before the
    ellipsoidal distance is computed;
 4. the distance filter and, for nearest searches, a per-probe top-k
-   (`row_number` over a window, planned as a group limit) finish the job.
+   (`row_number` over a window, planned as a group limit) finish the job;
+5. where candidates are dense, nearest searches first look within small
+   rings and only widen for probes that have not yet found k results
+   (`nearest_k`), so the pairs formed follow what k results need.
 
 No pair of probe and place is formed unless the place lies in a cell that
 the probe's circle touches, and adaptive execution splits a cell that holds
