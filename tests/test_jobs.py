@@ -217,3 +217,14 @@ def test_replace_table_keeps_versions_and_reads_newest(spark):
     replace_table(spark.createDataFrame([("b", 2), ("c", 3)], "name string, n int"), path)
     assert sorted(r.name for r in read_current(spark, path).collect()) == ["b", "c"]
     assert len([d for d in os.listdir(path) if d.startswith("v=")]) == 2
+
+
+def test_quarantine_is_not_repeated(spark, root):
+    path = _folder(root, "odd")
+    out = tempfile.mkdtemp(prefix="wayfarer-q-")
+    jobs.load_places(spark, path, out_dir=out)
+    n = spark.read.parquet(f"{out}/rejects").count()
+    jobs.load_places(spark, path, out_dir=out)
+    again = spark.read.parquet(f"{out}/rejects")
+    assert again.count() == n > 0
+    assert again.select("line_id").distinct().count() == n

@@ -56,13 +56,13 @@ def derive_attributes(lines: DataFrame) -> DataFrame:
                     search_hints_of(F.col("tags")).alias("search_hints"))
 
 
-def clean_place_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into cleaned place rows and rejected lines.
+def judge_place_lines(lines: DataFrame) -> DataFrame:
+    """Every raw line once, with `reason` (NULL for a good line) and, for
+    good lines, the cleaned place columns.
 
-    Returns (rows, rejects).  rows has the place columns plus line_id and
-    source_file, one row per good line (not yet one per key).  rejects has
-    line_id, source_file, line and reason: progress, field_count,
-    coordinate, or id / date_time when those fields do not parse.
+    reason is progress, field_count, coordinate, or id / date_time when those
+    fields do not parse.  Columns: the place columns, line_id, source_file,
+    line, reason.
     """
     d = split_lines(lines)
     d = d.withColumns({
@@ -74,26 +74,44 @@ def clean_place_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("reason"),
         F.when(F.col("id_v").isNull(), F.lit("id")),
         F.when(F.col("date_time_v").isNull(), F.lit("date_time"))))
-    rejects = d.where(F.col("reason").isNotNull()).select("line_id", "source_file", "line", "reason")
-    good = d.where(F.col("reason").isNull()).withColumn("tags", cleaned_tags(field(6)))
-    rows = good.select(
-        F.substring(field(7), 1, 4).alias("geohash4"),
-        amenity_of(F.col("tags")).alias("amenity"),
+    good = F.col("reason").isNull()
+    d = d.withColumn("tags", F.when(good, cleaned_tags(field(6))))
+    return d.select(
+        F.when(good, F.substring(field(7), 1, 4)).alias("geohash4"),
+        F.when(good, amenity_of(F.col("tags"))).alias("amenity"),
         F.col("id_v").alias("id"),
         F.col("date_time_v").alias("date_time"),
-        field(2).alias("uid"),
-        xml_unescape(field(5)).alias("name"),
-        field(3).cast("double").alias("lat"),
-        field(4).cast("double").alias("lon"),
-        F.concat(name_words(field(5)), F.col("tags")).alias("key_value"),
-        search_hints_of(F.col("tags")).alias("search_hints"),
-        F.nullif(field(8), F.lit("")).try_cast("double").alias("rating"),
-        F.nullif(field(9), F.lit("")).try_cast("timestamp_ntz").alias("rating_ts"),
-        "line_id", "source_file",
+        F.when(good, field(2)).alias("uid"),
+        F.when(good, xml_unescape(field(5))).alias("name"),
+        F.when(good, field(3).cast("double")).alias("lat"),
+        F.when(good, field(4).cast("double")).alias("lon"),
+        F.when(good, F.concat(name_words(field(5)), F.col("tags"))).alias("key_value"),
+        F.when(good, search_hints_of(F.col("tags"))).alias("search_hints"),
+        F.when(good, F.nullif(field(8), F.lit("")).try_cast("double")).alias("rating"),
+        F.when(good, F.nullif(field(9), F.lit("")).try_cast("timestamp_ntz")).alias("rating_ts"),
+        "line_id", "source_file", "line", "reason",
     )
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(cleaned place rows with line_id and source_file, rejected lines with
+    line_id, source_file, line and reason)."""
+    rows = judged.where(F.col("reason").isNull()).drop("line", "reason")
+    rejects = judged.where(F.col("reason").isNotNull()).select("line_id", "source_file", "line", "reason")
     return rows, rejects
 
 
+def clean_place_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw lines into cleaned place rows and rejected lines.
+
+    Returns (rows, rejects).  rows has the place columns plus line_id and
+    source_file, one row per good line (not yet one per key).  rejects has
+    line_id, source_file, line and reason: progress, field_count,
+    coordinate, or id / date_time when those fields do not parse.
+    """
+    return split_judged(judge_place_lines(lines))
+
+
 def latest_per_key(rows: DataFrame, key=PLACE_KEY, extra=("line_id",)) -> DataFrame:
     """One row per key: the latest date_time wins, then the highest line_id.
 

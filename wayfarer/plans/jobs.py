@@ -22,8 +22,8 @@ from ..operators import routes as ro
 from ..operators import search as se
 from ..session import run_dir
 from ..sources import place_lines as lines_src
-from ..sources.tables import (append_new_places, read_current, read_places, read_table, replace_table,
-                              write_sorted)
+from ..sources.tables import (append_new_places, read_current, read_if_exists, read_places, read_table,
+                              replace_table, write_sorted)
 
 
 def _lines(spark, data_dir):
@@ -77,9 +77,18 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw lines, quarantine rejects, append new keys to the
-    stored places table and return the stored table."""
+    stored places table and return the stored table.
+
+    Every line is judged once and that result is checkpointed to the
+    shared folder, so the quarantine and the places table are both cut from
+    one parse of the raw text.  Lines already quarantined are not added
+    again, nor are stored keys."""
     out = out_dir or run_dir(spark, "load_places")
-    rows, rejects = pl.clean_place_lines(_lines(spark, data_dir))
+    judged = pl.judge_place_lines(_lines(spark, data_dir)).checkpoint(eager=True)
+    rows, rejects = pl.split_judged(judged)
+    stored_rejects = read_if_exists(spark, f"{out}/rejects")
+    if stored_rejects is not None:
+        rejects = rejects.join(stored_rejects.select("line_id"), "line_id", "left_anti")
     rejects.write.mode("append").parquet(f"{out}/rejects")
     places = pl.latest_per_key(rows.drop("source_file")).select(*pl.PLACE_COLUMNS)
     append_new_places(places, f"{out}/places")
