@@ -47,9 +47,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin `df` over the default parallelism when it has fewer
-    partitions than that; otherwise return it unchanged."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    partitions than that; otherwise return it unchanged.  A session without
+    access to partition counts (Spark Connect) leaves the scan as it is."""
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        n = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if n < target else df
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
