@@ -75,10 +75,12 @@ def top_k(pairs: DataFrame, probe_key, order, k: int) -> DataFrame:
 # Inner search rings of the nearest searches, as fractions of the radius.
 RING_FRACTIONS = (1 / 16, 1 / 4)
 # Rings are used when some radius-sized grid cell holds more than this many
-# candidates per wanted result (per join key); below it a full-radius search
-# forms at most a few thousand pairs per probe and extra passes cost more
-# than they save.
-RING_DENSITY_PER_RESULT = 64
+# candidates per wanted result (per join key).  Measured on places squeezed
+# to 400 times their density (about 2,000 candidates in the densest cell),
+# one full-radius pass was still as fast as the rings, so they start far
+# above that, where a single pass forms hundreds of thousands of pairs per
+# probe.
+RING_DENSITY_PER_RESULT = 2000
 
 
 def densest_cell(cands: DataFrame, radius_m: float, place_keys=()) -> int:
@@ -119,7 +121,10 @@ def nearest_k(probes: DataFrame, cands: DataFrame, probe_key: str, k: int, radiu
         ranked = top_k(pairs, probe_key, order, k)
         kth = F.max(F.when(F.col("rank") == k, F.col("dist_m"))).over(Window.partitionBy(probe_key))
         ranked = ranked.withColumn("_kth", kth)
-        final = ranked.where(F.col("_kth") < F.lit(r)).drop("_kth")
+        # Stored once (a reliable checkpoint in the shared folder), so the
+        # ring is computed once although the answer and the next ring's
+        # probes both read it.
+        final = ranked.where(F.col("_kth") < F.lit(r)).drop("_kth").checkpoint(eager=True)
         parts.append(final)
         remaining = remaining.join(final.where(F.col("rank") == 1).select(probe_key), probe_key, "left_anti")
     if rounded_below:
