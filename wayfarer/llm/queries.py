@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.language_id import identify_language, sample_labelled_text
+from wayfarer.llm.pieces import digest_pieces, model_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,3 +22,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     sample = sample_labelled_text(docs.where(~held_out))
     found = identify_language(docs, sample)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode each document with a SentencePiece model and decode it again;
+    the digests let two runs or two encoders be compared."""
+    return digest_pieces(_documents(spark, folder), model_path())
