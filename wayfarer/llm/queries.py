@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from wayfarer.llm.language_id import identify_language, sample_labelled_text
 from wayfarer.llm.pieces import digest_pieces, model_path
+from wayfarer.llm.token_files import byte_bpe, read_token_files, write_token_files
+from wayfarer.session import run_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,3 +30,10 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document with a SentencePiece model and decode it again;
     the digests let two runs or two encoders be compared."""
     return digest_pieces(_documents(spark, folder), model_path())
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokenize the corpus into token files and list what they hold, as read
+    back from the files."""
+    encode = byte_bpe(model_path(name="byte_bpe_50k.json"))
+    return read_token_files(write_token_files(_documents(spark, folder), run_dir(spark, "tokens"), encode))
