@@ -3,11 +3,12 @@ applies one operator and returns a row for each document."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.language_id import identify_language, sample_labelled_text
 from wayfarer.llm.pieces import digest_pieces, model_path
+from wayfarer.llm.secret_scan import SURE, find_secrets, spell_spans
 from wayfarer.llm.token_files import byte_bpe, read_token_files, write_token_files
 from wayfarer.session import run_dir
 
@@ -37,3 +38,16 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     back from the files."""
     encode = byte_bpe(model_path(name="byte_bpe_50k.json"))
     return read_token_files(write_token_files(_documents(spark, folder), run_dir(spark, "tokens"), encode))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and place the secrets in each document.  The digest covers the
+    kinds that are reported by their form alone."""
+    found = find_secrets(_documents(spark, folder))
+    sure = F.filter("secrets", lambda s: s["kind"].isin(*SURE))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, SURE), F.sha2(spell_spans(sure), 256).alias("base_sha256"),
+                        spell_spans(F.col("secrets")).alias("spans"))
