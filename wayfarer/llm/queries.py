@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wayfarer.llm.language_id import identify_language, sample_labelled_text
 from wayfarer.llm.pieces import digest_pieces, model_path
 from wayfarer.llm.secret_scan import SURE, find_secrets, spell_spans
+from wayfarer.llm.simhash import near_duplicates
 from wayfarer.llm.token_files import byte_bpe, read_token_files, write_token_files
 from wayfarer.session import run_dir
 
@@ -51,3 +52,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, SURE), F.sha2(spell_spans(sure), 256).alias("base_sha256"),
                         spell_spans(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group near copies: each document's fingerprint, and the smallest id of
+    its group."""
+    found = near_duplicates(_documents(spark, folder))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
