@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.llm.decontaminate import find_leaks
 from wayfarer.llm.language_id import identify_language, sample_labelled_text
 from wayfarer.llm.pieces import digest_pieces, model_path
 from wayfarer.llm.secret_scan import SURE, find_secrets, spell_spans
@@ -59,3 +60,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     its group."""
     found = near_duplicates(_documents(spark, folder))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """List the benchmark items that each document contains."""
+    return find_leaks(_documents(spark, folder), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
