@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.decontaminate import find_leaks
+from wayfarer.llm.kd_shards import category, magnitude, shard_documents
 from wayfarer.llm.language_id import identify_language, sample_labelled_text
 from wayfarer.llm.pieces import digest_pieces, model_path
 from wayfarer.llm.secret_scan import SURE, find_secrets, spell_spans
@@ -65,3 +66,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """List the benchmark items that each document contains."""
     return find_leaks(_documents(spark, folder), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal the documents into 40 shards of near-equal bytes, each of similar
+    length, language and source."""
+    axes = {"length": magnitude(F.length("text")), "lang": category("lang"), "source": category("source")}
+    dealt = shard_documents(_documents(spark, folder), 40, axes)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
