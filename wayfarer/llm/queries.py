@@ -10,6 +10,7 @@ from wayfarer.llm.decontaminate import find_leaks
 from wayfarer.llm.kd_shards import category, magnitude, shard_documents
 from wayfarer.llm.language_id import identify_language, sample_labelled_text
 from wayfarer.llm.pieces import digest_pieces, model_path
+from wayfarer.llm.repeats import remove_repeated_bytes, remove_repeated_words
 from wayfarer.llm.secret_scan import SURE, find_secrets, spell_spans
 from wayfarer.llm.simhash import near_duplicates
 from wayfarer.llm.token_files import byte_bpe, read_token_files, write_token_files
@@ -75,3 +76,15 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     dealt = shard_documents(_documents(spark, folder), 40, axes)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def earlier_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 50 words that an earlier document has."""
+    return remove_repeated_words(_documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove strings of 400 bytes that occur more than once in the corpus."""
+    return remove_repeated_bytes(_documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
