@@ -123,24 +123,26 @@ def find_repeats(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], window
                      pa.array(content.view(np.int64)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
                     ["key", "id", "name", "content", "first", "last"])
 
-    docs.mapInArrow(cut, "key bigint, id bigint, name bigint, content bigint, first int, last int").write.parquet(f"{base}/all")
-    every = spark.read.parquet(f"{base}/all")
-    again = every.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    every.join(again, "name").write.parquet(f"{base}/shared")
-    shared = spark.read.parquet(f"{base}/shared")
-
-    kinds = shared.groupBy("name", "content").agg(
-        F.count("*").alias("n"), F.min("id").alias("low"), F.min(F.struct("key", "first", "last")).alias("at"))
-    mixed = kinds.groupBy("name").agg(F.count("*").alias("kinds")).where("kinds > 1").select("name")
-    kinds.join(mixed, "name", "left_semi").write.parquet(f"{base}/open")
-    opened = spark.read.parquet(f"{base}/open")
-
-    windows = _single_windows(docs, opened, symbols, window)
-    windows.write.parquet(f"{base}/windows")
-    windows = spark.read.parquet(f"{base}/windows")
-    totals = windows.groupBy("name", "hash").agg(F.sum("n").alias("all_n"), F.min("low").alias("all_low"))
-    hit = windows.join(totals, ["name", "hash"]).where("all_low < low" if only_earlier else "all_n > 1")
-    partly = hit.groupBy("name", "content").agg(F.collect_list("offset").alias("offsets"), F.first("low").alias("low"))
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        """Counts are stored before they are joined, so that the join can split a
+        name that many rows have."""
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    every = stored(docs.mapInArrow(
+        cut, "key bigint, id bigint, name bigint, content bigint, first int, last int"), "all")
+    again = stored(every.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "again")
+    shared = stored(every.join(again, "name"), "shared")
+
+    kinds = stored(shared.groupBy("name", "content").agg(
+        F.count("*").alias("n"), F.min("id").alias("low"), F.min(F.struct("key", "first", "last")).alias("at")), "kinds")
+    mixed = stored(kinds.groupBy("name").agg(F.count("*").alias("kinds")).where("kinds > 1").select("name"), "mixed")
+    windows = stored(_single_windows(docs, kinds.join(mixed, "name"), symbols, window), "windows")
+    totals = stored(windows.groupBy("name", "hash").agg(F.sum("n").alias("all_n"), F.min("low").alias("all_low")).where(
+        "all_n > 1"), "totals")
+    hit = windows.join(totals, ["name", "hash"]).where("all_low < low" if only_earlier else "true")
+    partly = stored(hit.groupBy("name", "content").agg(
+        F.collect_list("offset").alias("offsets"), F.first("low").alias("low")), "partly")
 
     whole = shared.join(kinds.where("n > 1").select("name", "content", "low"), ["name", "content"])
     whole = (whole.where("low < id") if only_earlier else whole).select("key", "first", "last")
