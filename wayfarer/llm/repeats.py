@@ -103,8 +103,8 @@ def stretches(hashes: Hashes, window: int) -> tuple[np.ndarray, ...]:
 def find_repeats(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], window: int, only_earlier: bool) -> DataFrame:
     """Windows that occur more than once, in `docs` with columns key, id and text.
 
-    Returns key and marks, an array of (first, last) window starts, for the keys
-    that have any.  With only_earlier, a window counts if it also starts in a row
+    Returns key and marks for the keys that have any.  A mark has the first and last
+    window of a stretch, and the offsets of the windows meant if not all are.  With only_earlier, a window counts if it also starts in a row
     with a smaller id, otherwise if it starts at any other place.  Rows of one key
     have equal texts and ids.
     """
@@ -140,16 +140,17 @@ def find_repeats(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], window
     windows = stored(_single_windows(docs, kinds.join(mixed, "name"), symbols, window), "windows")
     totals = stored(windows.groupBy("name", "hash").agg(F.sum("n").alias("all_n"), F.min("low").alias("all_low")).where(
         "all_n > 1"), "totals")
-    hit = windows.join(totals, ["name", "hash"]).where("all_low < low" if only_earlier else "true")
-    partly = stored(hit.groupBy("name", "content").agg(
+    # Stretches that are settled as a whole only serve the others to compare with.
+    hit = (windows if only_earlier else windows.where("n = 1")).join(totals, ["name", "hash"])
+    partly = stored((hit.where("all_low < low") if only_earlier else hit).groupBy("name", "content").agg(
         F.collect_list("offset").alias("offsets"), F.first("low").alias("low")), "partly")
 
     whole = shared.join(kinds.where("n > 1").select("name", "content", "low"), ["name", "content"])
-    whole = (whole.where("low < id") if only_earlier else whole).select("key", "first", "last")
+    whole = (whole.where("low < id") if only_earlier else whole).select(
+        "key", "first", "last", F.lit(None).cast("array<int>").alias("offsets"))
     edge = shared.join(partly, ["name", "content"]).where("id = low" if only_earlier else "true").select(
-        "key", F.explode(F.transform("offsets", lambda o: F.col("first") + o)).alias("first"))
-    marks = whole.union(edge.select("key", "first", F.col("first").alias("last"))).distinct()
-    return marks.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("marks"))
+        "key", "first", "last", "offsets")
+    return whole.union(edge).groupBy("key").agg(F.collect_list(F.struct("first", "last", "offsets")).alias("marks"))
 
 
 def _single_windows(docs: DataFrame, opened: DataFrame, symbols: Callable, window: int) -> DataFrame:
@@ -184,9 +185,14 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _covered(marks: list[dict] | None, window: int, n: int) -> np.ndarray:
     """Which of n symbols lie in a marked window."""
     edges = np.zeros(n + 1, np.int64)
-    if marks:
-        np.add.at(edges, [m["first"] for m in marks], 1)
-        np.add.at(edges, [m["last"] + window for m in marks], -1)
+    for m in marks or ():
+        if m["offsets"] is None:
+            edges[m["first"]] += 1
+            edges[m["last"] + window] -= 1
+        else:
+            start = m["first"] + np.array(m["offsets"])
+            np.add.at(edges, start, 1)
+            np.add.at(edges, start + window, -1)
     return np.cumsum(edges[:n]) > 0
 
 

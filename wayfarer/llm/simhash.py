@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.components import connected_components
+from wayfarer.operators.components import connected_components
 
 SEGMENTS, SEGMENT_BITS = 4, 16
 BLOCK = 1000  # fingerprints in a block, about
