@@ -11,6 +11,12 @@ XML_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
 # Characters removed from every tag before it becomes a search token.
 TAG_STRIP_CHARS = "'\",{}"
 
+# Address tags whose values describe where a place is, in the form key=value.
+ADDRESS_TAG = r"^addr:(?:city|postcode|street)=(.+)$"
+
+# A numeric character reference, decimal or hexadecimal.
+NUMERIC_REFERENCE = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
+
 # Runs of characters that are not Unicode letters, digits or '_' separate
 # the words of a name.  (Java's \W is ASCII-only, so it is spelled out.)
 NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
@@ -28,12 +34,28 @@ def _col(c) -> Column:
 
 
 def xml_unescape(c) -> Column:
-    """Decode the five named XML entities; `&amp;` last, so `&amp;lt;`
-    becomes `&lt;` as a single decoding pass would give."""
-    out = _col(c)
+    """Decode the five named XML entities and numeric references, each once:
+    `&amp;lt;` becomes `&lt;`."""
+    text = _col(c)
+    parts = F.transform(F.split(text, NUMERIC_REFERENCE, -1), _named_unescape)
+    codes = F.regexp_extract_all(text, F.lit(NUMERIC_REFERENCE), F.lit(1))
+    # What follows the last reference is paired with none.
+    joined = F.array_join(F.transform(F.arrays_zip(parts.alias("part"), codes.alias("code")), lambda x: F.concat(
+        x["part"], F.coalesce(_character(x["code"]), F.lit("")))), "")
+    return F.when(text.contains("&#"), joined).otherwise(_named_unescape(text))
+
+
+def _named_unescape(text: Column) -> Column:
     for entity, char in XML_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+        text = F.replace(text, F.lit(entity), F.lit(char))
+    return text
+
+
+def _character(code: Column) -> Column:
+    """The character of a reference's number, `39` or `x27`."""
+    digits = F.lower(code)
+    number = F.when(digits.startswith("x"), F.conv(F.substring(digits, 2, 6), 16, 16)).otherwise(F.conv(digits, 10, 16))
+    return F.decode(F.unhex(F.lpad(number, 8, "0")), "UTF-32")
 
 
 def xml_escape(c) -> Column:

@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_tag, name_words, tag_pieces, xml_unescape
+from ..functions.text import ADDRESS_TAG, clean_tag, name_words, tag_pieces, xml_unescape
 from ..sources.place_lines import field, reject_reason, split_lines
 
 PLACE_KEY = ("geohash4", "amenity", "id")
 PLACE_COLUMNS = ("geohash4", "amenity", "id", "date_time", "uid", "name", "lat", "lon",
                  "key_value", "search_hints", "rating", "rating_ts")
 
-# Address tags whose values become search hints, in the form key=value.
-HINT_TAG = r"^addr:(?:city|postcode|street)=(.+)$"
+# An edit time has a full date and a time of day; a cast alone would accept
+# a year, and read a bare time as today's.
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}:?[0-9]{2})?$"
 
 
 def cleaned_tags(tags_field) -> "F.Column":
@@ -34,8 +35,8 @@ def amenity_of(tags) -> "F.Column":
 
 
 def search_hints_of(tags) -> "F.Column":
-    hinted = F.filter(tags, lambda t: ~t.startswith("amenity") & t.rlike(HINT_TAG))
-    return F.array_join(F.transform(hinted, lambda t: F.regexp_extract(t, HINT_TAG, 1)), " ")
+    hinted = F.filter(tags, lambda t: ~t.startswith("amenity") & t.rlike(ADDRESS_TAG))
+    return F.array_join(F.transform(hinted, lambda t: F.regexp_extract(t, ADDRESS_TAG, 1)), " ")
 
 
 def _tokenizable(lines: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def judge_place_lines(lines: DataFrame) -> DataFrame:
     d = d.withColumns({
         "reason": reject_reason(),
         "id_v": field(0).try_cast("long"),
-        "date_time_v": field(1).try_cast("timestamp"),
+        "date_time_v": F.when(field(1).rlike(ISO_TIME), field(1).try_cast("timestamp")),
     })
     d = d.withColumn("reason", F.coalesce(
         F.col("reason"),

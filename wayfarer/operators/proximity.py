@@ -11,10 +11,7 @@ search here is one join for a whole table of probes:
 3. a bounding-box test drops most of the remaining pairs before the
    ellipsoidal distance is computed;
 4. the distance filter and, for nearest searches, a per-probe top-k
-   (`row_number` over a window, planned as a group limit) finish the job;
-5. where candidates are dense, nearest searches first look within small
-   rings and only widen for probes that have not yet found k results
-   (`nearest_k`), so the pairs formed follow what k results need.
+   (`row_number` over a window, planned as a group limit) finish the job.
 
 No pair of probe and place is formed unless the place lies in a cell that
 the probe's circle touches, and adaptive execution splits a cell that holds
@@ -23,7 +20,7 @@ a large share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geodesic import add_distance
@@ -31,6 +28,8 @@ from ..functions.geohash import geohash, neighbour_cells
 from ..functions.grid import band_height, cell_of, covering_cells, lon_gap, search_box
 from ..functions.text import shortest_decimal
 from ..session import size_at_most
+from .components import connected_components
+
 
 def rating_label(rating="rating"):
     """'Rating: 4.5 out of 5', or 'Rating: (not rated)'."""
@@ -45,12 +44,14 @@ def distinct_probes(positions: DataFrame, key: str = "position_id") -> DataFrame
 
 
 def distance_join(probes: DataFrame, places: DataFrame, radius_m: float,
-                  keys: tuple[tuple[str, str], ...] = (), probe_lat="p_lat", probe_lon="p_lon") -> DataFrame:
+                  keys: tuple[tuple[str, str], ...] = (), probe_lat="p_lat", probe_lon="p_lon",
+                  also: Column | None = None) -> DataFrame:
     """All (probe, place) pairs within `radius_m` metres, with `dist_m`.
 
     `probes` must carry `probe_lat` / `probe_lon`; `places` carries `lat` /
     `lon`.  `keys` are extra (probe column, place column) pairs that must be
-    equal.  The distance is unrounded; pairs farther than the radius are
+    equal; `also` is a further test on a pair, made before the distance is
+    computed.  The distance is unrounded; pairs farther than the radius are
     dropped, ends included.
     """
     h = band_height(radius_m)
@@ -61,6 +62,8 @@ def distance_join(probes: DataFrame, places: DataFrame, radius_m: float,
     dlat, dlon = search_box(F.col(probe_lat), radius_m)
     boxed = joined.where((F.abs(F.col(probe_lat) - F.col("lat")) <= dlat)
                          & (lon_gap(probe_lon, "lon") <= dlon))
+    if also is not None:
+        boxed = boxed.where(also)
     d = add_distance(boxed, probe_lat, probe_lon, "lat", "lon", out="dist_m")
     return d.where(F.col("dist_m") <= F.lit(radius_m))
 
@@ -72,28 +75,6 @@ def top_k(pairs: DataFrame, probe_key, order, k: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-# Inner search rings of the nearest searches, as fractions of the radius.
-RING_FRACTIONS = (1 / 16, 1 / 4)
-# Rings are used when some radius-sized grid cell holds more than this many
-# candidates per wanted result (per join key).  Measured on places squeezed
-# to 400 times their density (about 2,000 candidates in the densest cell),
-# one full-radius pass was still as fast as the rings, so they start far
-# above that, where a single pass forms hundreds of thousands of pairs per
-# probe.
-RING_DENSITY_PER_RESULT = 2000
-
-
-def densest_cell(cands: DataFrame, radius_m: float, place_keys=()) -> int:
-    """Candidates in the fullest radius-sized grid cell (per join key).
-
-    One aggregate over the candidates; a single number reaches the driver.
-    """
-    h = band_height(radius_m)
-    counts = cands.groupBy(cell_of("lat", "lon", h).alias("_cell"), *place_keys).count()
-    top = counts.agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
 def nearest_k(probes: DataFrame, cands: DataFrame, probe_key: str, k: int, radius_m: float,
               keys: tuple[tuple[str, str], ...], order, rounded_below: bool) -> DataFrame:
     """The k nearest candidates of every probe, ranked by `order` (which
@@ -101,42 +82,14 @@ def nearest_k(probes: DataFrame, cands: DataFrame, probe_key: str, k: int, radiu
 
     rounded_below=False keeps candidates whose unrounded distance is at most
     `radius_m`; True keeps those whose rounded distance is below it.
-
-    The search expands in rings.  Each probe is first joined only with the
-    candidates within a small ring; a probe whose k-th candidate there is
-    closer (after rounding) than the ring's edge is final, because every
-    candidate outside the ring is farther.  Only the other probes move on
-    to the next ring and finally to the full radius.  In a dense city most
-    probes finish in the first ring, so the number of pairs formed follows
-    the density needed for k results instead of everything within the
-    radius.  The answer is exactly that of a single full-radius search.
-    Where no grid cell is dense (see `densest_cell`) the rings are skipped.
     """
-    parts = []
-    remaining = probes
-    dense = densest_cell(cands, radius_m, [b for _, b in keys]) > RING_DENSITY_PER_RESULT * k
-    for frac in (RING_FRACTIONS if dense else ()):
-        r = round(radius_m * frac, 2)
-        pairs = distance_join(remaining, cands, r, keys=keys).withColumn("dist_m", F.round("dist_m", 2))
-        ranked = top_k(pairs, probe_key, order, k)
-        kth = F.max(F.when(F.col("rank") == k, F.col("dist_m"))).over(Window.partitionBy(probe_key))
-        ranked = ranked.withColumn("_kth", kth)
-        # Stored once (a reliable checkpoint in the shared folder), so the
-        # ring is computed once although the answer and the next ring's
-        # probes both read it.
-        final = ranked.where(F.col("_kth") < F.lit(r)).drop("_kth").checkpoint(eager=True)
-        parts.append(final)
-        remaining = remaining.join(final.where(F.col("rank") == 1).select(probe_key), probe_key, "left_anti")
+    # A rounded distance below the radius means an unrounded one below it
+    # plus half a centimetre.
+    reach = radius_m + 0.005 if rounded_below else radius_m
+    pairs = distance_join(probes, cands, reach, keys=keys).withColumn("dist_m", F.round("dist_m", 2))
     if rounded_below:
-        pairs = distance_join(remaining, cands, radius_m + 0.005, keys=keys).withColumn("dist_m", F.round("dist_m", 2))
         pairs = pairs.where(F.col("dist_m") < F.lit(radius_m))
-    else:
-        pairs = distance_join(remaining, cands, radius_m, keys=keys).withColumn("dist_m", F.round("dist_m", 2))
-    parts.append(top_k(pairs, probe_key, order, k))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return top_k(pairs, probe_key, order, k)
 
 
 def _probe_frame(positions: DataFrame, key: str = "position_id") -> DataFrame:
@@ -197,8 +150,6 @@ def nearest_in_cell_ranked(places: DataFrame, positions: DataFrame, k: int = 10,
                       geohash(F.col("p_lat"), F.col("p_lon"), 4).alias("p_cell")))
     cands = places.select("geohash4", "amenity", "id", "name", "lat", "lon", "rating") \
         .withColumn("place_amenity", F.col("amenity"))
-    # A rounded distance below the radius means an unrounded one below it
-    # plus half a centimetre.
     return nearest_k(probes, cands, "position_id", k, radius_m,
                      (("p_cell", "geohash4"), ("p_amenity", "amenity")),
                      ["dist_m", "id", "geohash4"], rounded_below=True)
@@ -212,18 +163,19 @@ def nearest_in_neighbour_cells(places: DataFrame, positions: DataFrame, k: int =
     by rounded distance, then id, then geohash4.  Unlike nearest_in_cell it
     finds places just across a cell edge.
 
-    Each probe row is exploded into its (up to) nine cells; a place matches
-    exactly one of them, so no pair is formed twice."""
+    Probes and places meet in the distance grid alone.  Whether the place's
+    cell is one of the nine is a test on the pair, so probes are not
+    multiplied."""
     probes = (_probe_frame(positions)
               .where(F.col("amenity").isNotNull())
               .select("position_id", "p_lat", "p_lon", F.col("amenity").alias("p_amenity"),
-                      F.explode(neighbour_cells(F.col("p_lat"), F.col("p_lon"), 4)).alias("p_cell")))
+                      neighbour_cells(F.col("p_lat"), F.col("p_lon"), 4).alias("p_cells")))
     cands = places.select("geohash4", "amenity", "id", "name", "lat", "lon", "rating") \
         .withColumn("place_amenity", F.col("amenity"))
-    ranked = nearest_k(probes, cands, "position_id", k, radius_m,
-                       (("p_cell", "geohash4"), ("p_amenity", "amenity")),
-                       ["dist_m", "id", "geohash4"], rounded_below=True)
-    return _nearest_columns(ranked)
+    pairs = distance_join(probes, cands, radius_m + 0.005, keys=(("p_amenity", "amenity"),),
+                          also=F.expr("array_contains(p_cells, geohash4)"))
+    pairs = pairs.withColumn("dist_m", F.round("dist_m", 2)).where(F.col("dist_m") < F.lit(radius_m))
+    return _nearest_columns(top_k(pairs, "position_id", ["dist_m", "id", "geohash4"], k))
 
 
 def _label(lat="lat", lon="lon"):
@@ -336,3 +288,30 @@ def cell_edge_misses(places: DataFrame, positions: DataFrame, k: int = 10,
               .otherwise(F.lit("rank_or_rounding")))
     return missed.select("position_id", "geohash4", F.col("place_amenity").alias("amenity"), "id",
                          reason.alias("reason"))
+
+
+def unanswered_searches(places: DataFrame, positions: DataFrame, radius_m: float = 5000.0) -> DataFrame:
+    """Per 4-character cell and wanted amenity: the number of searches, how
+    many find nothing within radius_m, and the mean distance to the nearest
+    place over the others."""
+    nearest = nearest_within(places, positions, 1, radius_m).select("position_id", "dist_m")
+    searches = distinct_probes(positions).where(F.col("amenity").isNotNull()).select(
+        "position_id", geohash(F.col("lat"), F.col("lon"), 4).alias("cell"), "amenity")
+    return searches.join(nearest, "position_id", "left").groupBy("cell", "amenity").agg(
+        F.count(F.lit(1)).alias("n_searches"), F.count_if(F.col("dist_m").isNull()).alias("n_unanswered"),
+        F.avg("dist_m").alias("mean_nearest_m"))
+
+
+def pub_areas(places: DataFrame, amenity: str = "pub", link_m: float = 300.0) -> DataFrame:
+    """Places of `amenity` grouped into areas: neighbours at most link_m apart
+    share one, however long the chain.  An area is named after its place with
+    the smallest id (ties: smallest geohash4)."""
+    pubs = places.where(F.col("amenity") == amenity).select(
+        F.struct("id", "geohash4").alias("node"), "name", "lat", "lon").checkpoint()
+    probes = pubs.select(F.col("node").alias("near"), F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
+    links = distance_join(probes, pubs.select("node", "lat", "lon"), link_m, also=F.expr("near < node"))
+    groups = connected_components(links.select("node", "near"))
+    named = pubs.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = named.groupBy("component").agg(F.count(F.lit(1)).alias("n_pubs"))
+    return named.join(sizes, "component").select(
+        "node.geohash4", "node.id", "name", F.concat_ws("/", "component.geohash4", "component.id").alias("area"), "n_pubs")

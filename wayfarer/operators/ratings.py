@@ -12,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_tag, form_encode, tag_pieces
+from ..functions.text import ADDRESS_TAG, clean_tag, form_encode, tag_pieces
 from ..sources.place_lines import field, split_lines
 
-# Address tags whose values join the review search string.
-QUERY_TAG = r"^addr:(?:city|postcode|street)=(.+)$"
 # The rating element: the first span whose class is exactly 'csrc sc_rc1'.
 RATING_SPAN = r"""<span\s[^>]*?\bclass\s*=\s*(["'])csrc sc_rc1\1[^>]*>"""
 # Its label: 'Star Rating: x out of 5' with x a digit, optionally '.' or ','
@@ -34,16 +32,18 @@ def query_terms():
     """The name field as written, then the non-empty address values of the
     cleaned tags, in tag order."""
     tags = F.transform(tag_pieces(field(6)), clean_tag)
-    hinted = F.filter(tags, lambda t: t.rlike(QUERY_TAG))
-    values = F.transform(hinted, lambda t: F.regexp_extract(t, QUERY_TAG, 1))
+    hinted = F.filter(tags, lambda t: t.rlike(ADDRESS_TAG))
+    values = F.transform(hinted, lambda t: F.regexp_extract(t, ADDRESS_TAG, 1))
     return F.concat(F.array(field(5)), values)
 
 
 def rating_queries(lines: DataFrame) -> DataFrame:
     """The review search string of each 8-field line."""
-    d = _eight_field(lines)
-    return d.select("line_id", field(0).alias("id"),
-                    form_encode(F.array_join(query_terms(), " ")).alias("query"))
+    return _eight_field(lines).select("line_id", field(0).alias("id"), _query().alias("query"))
+
+
+def _query():
+    return form_encode(F.array_join(query_terms(), " "))
 
 
 def extract_ratings(pages: DataFrame) -> DataFrame:
@@ -70,8 +70,7 @@ def attach_ratings(lines: DataFrame, pages: DataFrame, as_of: str = DEFAULT_AS_O
     """Widen every 8-field line to 10 fields: the rating with one decimal
     and `as_of`, or two empty fields when no page or rating is found.
     One output row per input line."""
-    q = rating_queries(lines)
-    d = _eight_field(lines).select("line_id", "text").join(q, "line_id")
+    d = _eight_field(lines).select("line_id", "text", _query().alias("query"))
     d = d.join(latest_rating_per_query(pages), "query", "left")
     tail = F.when(F.col("rating").isNotNull(),
                   F.concat(F.lit("<"), F.format_string("%.1f", F.col("rating")), F.lit("<"), F.lit(as_of))
@@ -91,7 +90,10 @@ def backfill_city(lines: DataFrame, cities: DataFrame) -> DataFrame:
     d = d.withColumn("tags", field(6))
     d = d.withColumn("_has_city", F.col("tags").contains("addr:city="))
     pieces = F.split(F.col("tags"), r"\|", -1)
-    d = d.withColumn("_cell", F.when(~F.col("_has_city"), F.try_element_at(pieces, F.lit(-2))))
+    # Lines that have a city match no cell; a key of their own keeps them from
+    # meeting in one task.
+    d = d.withColumn("_cell", F.when(F.col("_has_city"), F.concat(F.lit("#"), F.col("line_id")))
+                     .otherwise(F.try_element_at(pieces, F.lit(-2))))
     c = cities.select(F.col("geohash5").alias("_cell"), F.col("city").alias("_city"))
     d = d.join(c, "_cell", "left")
     new_tags = F.when(F.col("_has_city"), F.col("tags")).otherwise(

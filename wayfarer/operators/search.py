@@ -213,6 +213,28 @@ def corridor_geojson(corridor: DataFrame, routes: DataFrame, amenity: str | None
                     multipoint().alias("geojson"))
 
 
+def corridor_geojson_by_amenity(corridor: DataFrame) -> DataFrame:
+    """Per route and amenity with a match, the matched places as GeoJSON."""
+    return collect_geojson(corridor, ["route_id", "amenity"]).select(
+        "route_id", "amenity", F.size("_pts").cast("int").alias("n_points"), multipoint().alias("geojson"))
+
+
+def search_stored_tags(places: DataFrame, postings: DataFrame, positions: DataFrame) -> DataFrame:
+    """Places that hold both tokens of a search: the position's 4-character
+    cell and `amenity=` with the wanted amenity.  Each distinct search is
+    answered once, from the token lists."""
+    searches = positions.where(F.col("amenity").isNotNull()).select(
+        geohash("lat", "lon", 4).alias("search_cell"), F.col("amenity").alias("search_amenity")).distinct()
+    key = ["geohash4", "amenity", "id"]
+    # Places whose tokens hold a cell and an amenity, then the searches for both.
+    cells = postings.where(F.length("token") == 4).select(F.col("token").alias("search_cell"), *key)
+    kinds = postings.where(F.col("token").startswith("amenity=")).select(
+        F.substring("token", 9, 1 << 30).alias("search_amenity"), *key)
+    hits = cells.join(kinds, key).join(searches, ["search_cell", "search_amenity"])
+    return hits.join(places.select(*key, "name", "lat", "lon"), key).select(
+        "search_cell", "search_amenity", *key, "name", "lat", "lon")
+
+
 def build_sites(sites: DataFrame) -> DataFrame:
     """The keyed sites table: one row per 9-character geohash (the smallest
     site_name wins when several share it), enabled defaulting to true."""

@@ -86,15 +86,21 @@ def load_places(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = out_dir or run_dir(spark, "load_places")
     judged = pl.judge_place_lines(_lines(spark, data_dir)).checkpoint(eager=True)
     rows, rejects = pl.split_judged(judged)
-    stored_rejects = read_if_exists(spark, f"{out}/rejects")
-    if stored_rejects is not None:
-        rejects = rejects.join(stored_rejects.select("line_id"), "line_id", "left_anti")
-    rejects.write.mode("append").parquet(f"{out}/rejects")
+    _quarantine(spark, rejects, f"{out}/rejects")
     places = pl.latest_per_key(rows.drop("source_file")).select(*pl.PLACE_COLUMNS)
     append_new_places(places, f"{out}/places")
     return read_places(spark, f"{out}/places").select(*pl.PLACE_COLUMNS)
 
 
+def _quarantine(spark: SparkSession, rejects: DataFrame, path: str) -> None:
+    """Keep rejected lines with their reason.  A line is known by its file,
+    number and text, as every load numbers its lines anew."""
+    stored = read_if_exists(spark, path)
+    if stored is not None:
+        rejects = rejects.join(stored, ["source_file", "line_id", "line"], "left_anti")
+    rejects.select("line_id", "source_file", "line", "reason").write.mode("append").parquet(path)
+
+
 def write_places_partitioned(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store places by 2-character cell, sorted by key, and read them back."""
     out = out_dir or run_dir(spark, "places")
@@ -274,16 +280,15 @@ def enrich_place_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     cities = gz.dominant_city(_gazetteer(spark, data_dir)).select("geohash5", "city")
     with_city = rt.backfill_city(lines, cities)
-    source = lines.select("line_id", "source_file").join(with_city, "line_id")
-    rated = rt.attach_ratings(source, read_table(spark, data_dir, "review_pages"))
-    ten = lines_src.split_lines(source).where(F.col("n_fields") == 10).select("line_id", "line")
+    rated = rt.attach_ratings(with_city, read_table(spark, data_dir, "review_pages"))
+    ten = lines_src.split_lines(with_city).where(F.col("n_fields") == 10).select("line_id", "line")
     return rated.unionByName(ten)
 
 
 def nodes_to_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole load in one job: current named nodes near the visit sites
     become place lines, get a city and a rating, are cleaned and appended to
-    the stored places table."""
+    the stored places table.  Lines that are rejected go to the quarantine."""
     out = out_dir or run_dir(spark, "nodes_to_places")
     nodes = _nodes(spark, data_dir)
     cells = se.site_cells(_sites(spark, data_dir)).select("geohash4").distinct()
@@ -292,11 +297,11 @@ def nodes_to_places(spark: SparkSession, data_dir: str, out_dir: str | None = No
     lines = lines.withColumn("geohash4", F.substring(F.element_at(F.split("line", "<"), -1), 1, 4)) \
         .join(F.broadcast(cells), "geohash4", "left_semi").drop("geohash4")
     cities = gz.dominant_city(_gazetteer(spark, data_dir)).select("geohash5", "city")
-    with_city = lines.select("line_id", "source_file").join(rt.backfill_city(lines, cities), "line_id")
-    rated = rt.attach_ratings(with_city, read_table(spark, data_dir, "review_pages"))
-    rated = rated.withColumn("source_file", F.lit("osm_nodes"))
-    places = pl.load_places(rated)
-    append_new_places(places, f"{out}/places")
+    rated = rt.attach_ratings(rt.backfill_city(lines, cities), read_table(spark, data_dir, "review_pages"))
+    judged = pl.judge_place_lines(rated.withColumn("source_file", F.lit("osm_nodes"))).checkpoint()
+    rows, rejects = pl.split_judged(judged)
+    _quarantine(spark, rejects, f"{out}/rejects")
+    append_new_places(pl.latest_per_key(rows.drop("source_file")).select(*pl.PLACE_COLUMNS), f"{out}/places")
     return read_places(spark, f"{out}/places").select(*pl.PLACE_COLUMNS)
 
 
@@ -342,6 +347,26 @@ def cell_edge_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return px.cell_edge_misses(_places(spark, data_dir), _positions(spark, data_dir))
 
 
+def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visitors search and find nothing near."""
+    return px.unanswered_searches(_places(spark, data_dir), _positions(spark, data_dir))
+
+
+def pub_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pubs in connected areas, each pub within 300 m of another of its area."""
+    return px.pub_areas(_places(spark, data_dir))
+
+
+def search_stored_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer the visitors' searches by cell and amenity from stored tables:
+    the token lists give the places, the places table their columns."""
+    out = out_dir or run_dir(spark, "stored_search")
+    append_new_places(_places(spark, data_dir), f"{out}/places")
+    places = read_places(spark, f"{out}/places")
+    write_sorted(pl.token_postings(places), f"{out}/postings", ["token", "geohash4", "amenity", "id"])
+    return se.search_stored_tags(places, spark.read.parquet(f"{out}/postings"), _positions(spark, data_dir))
+
+
 def measure_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return px.measure_distances(_positions(spark, data_dir), _sites(spark, data_dir))
 
@@ -415,3 +440,8 @@ def within_corridor(spark: SparkSession, data_dir: str) -> DataFrame:
 def corridor_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     routes = read_table(spark, data_dir, "routes")
     return se.corridor_geojson(ro.within_corridor(_places(spark, data_dir), routes), routes)
+
+
+def corridor_geojson_by_amenity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places along each route as one MultiPoint for each amenity."""
+    return se.corridor_geojson_by_amenity(within_corridor(spark, data_dir))

@@ -80,12 +80,14 @@ def place_line(places: DataFrame) -> DataFrame:
 
     The tags field is the key_value tokens after the name words (the loader
     built key_value as name words, then cleaned tags).  Text is XML-escaped
-    again; numbers are written in their shortest round-trip form without
+    again, an apostrophe in the way that gives the name its stored words; numbers are written in their shortest round-trip form without
     exponent, so they parse back to the same doubles; missing values become
     empty fields.  The geohash field is the point's full hash when it starts
     with the stored 4-character cell, else the stored cell itself.
     """
-    escaped_name = xml_escape("name")
+    spellings = [F.replace(xml_escape("name"), F.lit("&apos;"), F.lit(a)) for a in ("&apos;", "'", "&#39;")]
+    escaped_name = F.coalesce(*[F.when(F.slice("key_value", 1, F.size(name_words(s))) == name_words(s), s)
+                                for s in spellings], spellings[0])
     n_words = F.size(name_words(escaped_name))
     tag_tokens = F.slice(F.col("key_value"), n_words + 1,
                          F.greatest(F.size("key_value") - n_words, F.lit(0)))
@@ -99,7 +101,7 @@ def place_line(places: DataFrame) -> DataFrame:
         shortest_decimal("lat"),
         shortest_decimal("lon"),
         escaped_name,
-        F.array_join(F.transform(tag_tokens, lambda t: xml_escape(t)), "|"),
+        F.array_join(F.transform(tag_tokens, lambda t: F.when(t == "", "&apos;").otherwise(xml_escape(t))), "|"),
         hash_field,
         shortest_decimal("rating"),
         F.date_format("rating_ts", "yyyy-MM-dd HH:mm:ss"),

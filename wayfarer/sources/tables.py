@@ -63,7 +63,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
         df = reader.parquet(path)
         df.schema  # resolves the path
         return df
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
