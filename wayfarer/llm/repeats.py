@@ -136,7 +136,9 @@ def find_repeats(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], window
 
     kinds = stored(shared.groupBy("name", "content").agg(
         F.count("*").alias("n"), F.min("id").alias("low"), F.min(F.struct("key", "first", "last")).alias("at")), "kinds")
-    mixed = stored(kinds.groupBy("name").agg(F.count("*").alias("kinds")).where("kinds > 1").select("name"), "mixed")
+    # A name has open windows if its stretches differ and some of them is not settled.
+    mixed = stored(kinds.groupBy("name").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where(
+        "kinds > 1" if only_earlier else "kinds > 1 AND least = 1").select("name"), "mixed")
     windows = stored(_single_windows(docs, kinds.join(mixed, "name"), symbols, window), "windows")
     totals = stored(windows.groupBy("name", "hash").agg(F.sum("n").alias("all_n"), F.min("low").alias("all_low")).where(
         "all_n > 1"), "totals")
