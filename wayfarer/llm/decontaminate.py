@@ -186,17 +186,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     schema = T.StructType([rows.schema["id"], tests.schema["item_id"], *(
         T.StructField(c, T.DoubleType()) for c in ("score", "question_overlap", "answer_overlap"))])
+    item_type = tests.select("item_id").limit(0).toArrow().schema.field(0).type
     found = None
     for p in range(passes):
         part = [r for r in tests.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == p).orderBy("text", "item_id").collect()
                 if len(words_of(r["text"])) > 1]
-        hits = rows.mapInArrow(_searcher([r["item_id"] for r in part], tuple(r["text"] for r in part),
+        hits = rows.mapInArrow(_searcher(pa.array([r["item_id"] for r in part], item_type), tuple(r["text"] for r in part),
                                          least_score, least_overlap, schema), schema)
         found = hits if found is None else found.union(hits)
     return found.withColumnRenamed("id", id_col)
 
 
-def _searcher(item_ids: list, texts: tuple[str, ...], least_score: float, least_overlap: float, schema: T.StructType):
+def _searcher(item_ids: pa.Array, texts: tuple[str, ...], least_score: float, least_overlap: float, schema: T.StructType):
     def search(batches):
         index = _index(texts, least_score)
         for b in batches:
@@ -204,10 +205,10 @@ def _searcher(item_ids: list, texts: tuple[str, ...], least_score: float, least_
             for row, text in enumerate(b.column(1).to_pylist()):
                 for i, result in index.leaks(text, least_overlap).items():
                     at.append(row)
-                    out.append((item_ids[i], *result))
+                    out.append((i, *result))
             if out:
                 item, *numbers = zip(*out)
-                yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(at)), pa.array(item),
+                yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(at)), item_ids.take(pa.array(item)),
                                                   *(pa.array(n, pa.float64()) for n in numbers)], schema.names)
 
     return search
