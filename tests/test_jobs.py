@@ -228,3 +228,41 @@ def test_quarantine_is_not_repeated(spark, root):
     again = spark.read.parquet(f"{out}/rejects")
     assert again.count() == n > 0
     assert again.select("line_id").distinct().count() == n
+
+
+def _line(i, time="2026-01-02T03:04:05Z", name="The Crown", tags="amenity=pub"):
+    return f"{i}<{time}<7<51.5000001<-0.1200001<{name}<{tags}|gcp|gcpv|gcpvj|gcpvj0<gcpvj0duq533<4.5<2026-02-03 04:05:06"
+
+
+def test_only_full_times_are_accepted(spark):
+    times = ["2026-01-02T03:04:05Z", "2020", "T12:30", "2026-01-02", "2026-13-02T03:04:05Z"]
+    lines = spark.createDataFrame([(i, "f", _line(i, t)) for i, t in enumerate(times)],
+                                  "line_id bigint, source_file string, line string")
+    reasons = {r.line_id: r.reason for r in pl.judge_place_lines(lines).collect()}
+    assert reasons == {0: None, 1: "date_time", 2: "date_time", 3: "date_time", 4: "date_time"}
+
+
+def test_each_load_keeps_its_rejects(spark):
+    """Two made-up files whose line numbers both start at 0."""
+    out = tempfile.mkdtemp(prefix="wayfarer-rejects-")
+    for name in ("first", "second"):
+        folder = tempfile.mkdtemp(prefix="wayfarer-lines-")
+        spark.createDataFrame([(0, name, f"{name} is no place line"), (1, name, _line(len(name)))],
+                              "line_id bigint, source_file string, line string").write.parquet(f"{folder}/place_lines.parquet")
+        for _ in range(2):
+            jobs.load_places(spark, folder, out_dir=out)
+    assert sorted(r.source_file for r in spark.read.parquet(f"{out}/rejects").collect()) == ["first", "second"]
+    assert read_places(spark, f"{out}/places").count() == 2
+
+
+def test_apostrophes_and_empty_tags_reload(spark):
+    names = ["O'Brien", "O&apos;Brien", "O&#39;Neill", "Caf&#xE9; &amp;amp; Bar", "Plain"]
+    lines = spark.createDataFrame([(i, "f", _line(i, name=n, tags="''|amenity=pub|{}")) for i, n in enumerate(names)],
+                                  "line_id bigint, source_file string, line string")
+    places = pl.load_places(lines)
+    assert [r.name for r in places.orderBy("id").collect()] == ["O'Brien", "O'Brien", "O'Neill", "Café &amp; Bar", "Plain"]
+    again = lines_src.place_line(places).select(F.col("id").alias("line_id"), F.lit("g").alias("source_file"), "line")
+    cols = [c for c in pl.PLACE_COLUMNS if c != "key_value"]
+    assert_same(pl.load_places(again).select(*cols).toPandas(), places.select(*cols).toPandas(), name="reload")
+    kept = {r.id: r.key_value for r in pl.load_places(again).collect()}
+    assert all(kept[r.id] == r.key_value for r in places.where("id <> 3").collect())

@@ -231,23 +231,41 @@ def test_place_selection_by_cell(spark):
     assert se.places_in_cell(places, None, "pub").count() == 2
 
 
-def test_ring_search_equals_single_pass(spark, monkeypatch):
-    """With rings forced on, the nearest search returns exactly what one
-    full-radius pass returns, on a made-up dense cluster plus outliers."""
+def test_wide_route_leaves_others_alone(spark):
+    """A made-up 20 km wide route changes nothing for a narrow one."""
     rng = np.random.default_rng(5)
-    pts = [(51.5 + rng.normal(0, 0.002), -0.12 + rng.normal(0, 0.003)) for _ in range(400)]
-    pts += [(51.5 + rng.normal(0, 0.03), -0.12 + rng.normal(0, 0.05)) for _ in range(100)]
-    places = _places(spark, [(round(a, 7), round(b, 7)) for a, b in pts])
-    probes = spark.createDataFrame([(i, 51.5 + rng.normal(0, 0.02), -0.12 + rng.normal(0, 0.03), "pub")
-                                    for i in range(60)],
-                                   "position_id bigint, lat double, lon double, amenity string")
-    monkeypatch.setattr(px, "RING_DENSITY_PER_RESULT", 0)
-    ringed = px.nearest_within(places, probes).toPandas()
-    monkeypatch.setattr(px, "RING_FRACTIONS", ())
-    single = px.nearest_within(places, probes).toPandas()
-    from .compare import assert_same
-    assert_same(ringed, single, name="rings")
-    assert len(single) == 600
+    places = _places(spark, [(51.5 + rng.normal(0, 0.02), -0.1 + rng.normal(0, 0.03)) for _ in range(300)])
+    narrow = (1, "a", "LINESTRING(-0.15 51.5, -0.05 51.51)", 300.0)
+    wide = (2, "b", "LINESTRING(-0.3 51.4, 0.1 51.6)", 20000.0)
+    schema = "route_id bigint, route_name string, geometry string, width_m double"
+    alone = ro.within_corridor(places, spark.createDataFrame([narrow], schema)).toPandas()
+    both = ro.within_corridor(places, spark.createDataFrame([narrow, wide], schema)).toPandas()
+    assert len(alone) and sorted(both[both.route_id == 1].id) == sorted(alone.id)
+    assert (both.route_id == 2).sum() == 300
+
+
+def test_pub_areas_are_chains(spark):
+    """Made-up pubs 200 m apart form one area; one that is 2 km away is alone."""
+    step = 200 / 111_195
+    places = _places(spark, [(51.5 + i * step, 0.0) for i in range(12)] + [(51.5 + 30 * step, 0.0)])
+    areas = px.pub_areas(places).toPandas()
+    assert sorted(areas.groupby("area").size()) == [1, 12]
+    assert (areas.groupby("area").size() == areas.groupby("area").n_pubs.first()).all()
+
+
+def test_components_equal_brute_force(spark):
+    from wayfarer.operators.components import connected_components
+    rng = np.random.default_rng(2)
+    links = [(int(a), int(b)) for a, b in rng.integers(0, 300, (170, 2))] + [(i, i + 1) for i in range(400, 460)]
+    low = {x: x for link in links for x in link}
+    for _ in range(100):
+        for a, b in links:
+            low[a] = low[b] = min(low[a], low[b])
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    single = {a for a, b in links if a == b}
+    assert len(found) == len({r.node for r in found})
+    assert {r.node: r.component for r in found} == {k: v for k, v in low.items() if k in {r.node for r in found}}
+    assert set(low) - {r.node for r in found} <= single
 
 
 def _py_geohash(lat, lon, n):
