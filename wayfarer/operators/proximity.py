@@ -98,6 +98,12 @@ def _probe_frame(positions: DataFrame, key: str = "position_id") -> DataFrame:
                     *[c for c in positions.columns if c not in (key, "lat", "lon")]))
 
 
+def _own_cell() -> Column:
+    """The probe's 4-character cell.  The explode keeps the long expression
+    from being repeated in the filters that a join key brings with it."""
+    return F.explode(F.array(geohash(F.col("p_lat"), F.col("p_lon"), 4)))
+
+
 def _nearest_columns(d: DataFrame) -> DataFrame:
     return d.select("position_id", F.col("rank").cast("int").alias("rank"), "id", "name",
                     F.col("p_amenity").alias("amenity"), "dist_m", "lat", "lon",
@@ -147,7 +153,7 @@ def nearest_in_cell_ranked(places: DataFrame, positions: DataFrame, k: int = 10,
     probes = (_probe_frame(positions)
               .where(F.col("amenity").isNotNull())
               .select("position_id", "p_lat", "p_lon", F.col("amenity").alias("p_amenity"),
-                      geohash(F.col("p_lat"), F.col("p_lon"), 4).alias("p_cell")))
+                      _own_cell().alias("p_cell")))
     cands = places.select("geohash4", "amenity", "id", "name", "lat", "lon", "rating") \
         .withColumn("place_amenity", F.col("amenity"))
     return nearest_k(probes, cands, "position_id", k, radius_m,
@@ -198,7 +204,7 @@ def _tag_probes(positions: DataFrame) -> DataFrame:
 def nearest_by_tags_in_cell(places: DataFrame, positions: DataFrame, tokens=TAG_TOKENS,
                             k: int = 10, radius_m: float = 5000.0) -> DataFrame:
     """Same-cell search on any of `tokens`; rounded distance below radius."""
-    probes = _tag_probes(positions).withColumn("p_cell", geohash(F.col("p_lat"), F.col("p_lon"), 4))
+    probes = _tag_probes(positions).withColumn("p_cell", _own_cell())
     cands = (places.where(F.arrays_overlap("key_value", F.array(*[F.lit(t) for t in tokens])))
              .select("geohash4", "amenity", "id", "name", "lat", "lon"))
     return _tag_columns(nearest_k(probes, cands, "position_id", k, radius_m, (("p_cell", "geohash4"),),
@@ -220,7 +226,7 @@ def nearest_by_all_tags(places: DataFrame, positions: DataFrame, tokens=TAG_TOKE
     """Search on all of `tokens` plus the position's 4-character cell as a
     token; the cell token must be among the place's own tokens, whatever its
     stored cell.  Rounded distance below radius."""
-    probes = _tag_probes(positions).withColumn("p_cell", geohash(F.col("p_lat"), F.col("p_lon"), 4))
+    probes = _tag_probes(positions).withColumn("p_cell", _own_cell())
     has_all = None
     for t in tokens:
         c = F.array_contains("key_value", F.lit(t))
