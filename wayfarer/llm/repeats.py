@@ -6,14 +6,18 @@ a row of stretches, each a few dozen windows long, and windows can only be equal
 their stretches have equal names.
 
 Most text ends there, as its names occur once.  Stretches that are equal as a whole
-are settled next.  Only where stretches have one name but differ, at the edges of
-repeats, are single windows compared.  No step pairs documents: each counts equal
-keys, so thousands of copies cost no more than thousands of other rows.
+are settled next.  Where stretches have one name but differ, at the edges of repeats,
+one of each kind is cut into blocks of windows, counted from the named place.  A
+block is named by the text that all its windows share, so an edit that lies in all of
+them rules them out at once, and single windows are compared only around its ends.
+No step pairs documents: each counts equal keys, so thousands of copies cost no more
+than thousands of other rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -87,26 +91,46 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(hashes: Hashes, window: int) -> tuple[np.ndarray, ...]:
-    """Name, content hash, and first and last window of each stretch."""
+    """Name, content hash, first and last window, and named place of each stretch."""
     part = max(1, window // 5)
     if hashes.n < window:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
     at = np.arange(hashes.n - part + 1)
     values = hashes.of(at, at + part)
     low = _lowest(values, window - part + 1)
     first = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
     last = np.concatenate([first[1:], [len(low)]]) - 1
     content = hashes.of(first, last + window) + _mixed((last - first).astype(np.uint64))
-    return values[low[first]], content, first, last
+    return values[low[first]], content, first, last, low[first]
+
+
+def blocks(hashes: Hashes, window: int, size: int, first: np.ndarray, last: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut stretches into blocks of up to `size` windows.
+
+    Returns the stretch, name, content hash, and first and last window of each
+    block.  Blocks are counted from the named place, so equal windows are always in
+    blocks of one number, and these have equal names: the text common to all windows
+    that a full block has.
+    """
+    low, high = (place - last) // size, (place - first) // size
+    count = high - low + 1
+    stretch = np.repeat(np.arange(len(first)), count)
+    number = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count) + low[stretch]
+    end = place[stretch] - number * size
+    begin = end - size + 1
+    name = hashes.of(end, begin + window) + _mixed(number.astype(np.uint64))
+    begin, stop = np.maximum(begin, first[stretch]), np.minimum(end, last[stretch])
+    extent = ((end - begin) * size + end - stop).astype(np.uint64)
+    return stretch, name, hashes.of(begin, stop + window) + _mixed(extent), begin, stop
 
 
 def find_repeats(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], window: int, only_earlier: bool) -> DataFrame:
     """Windows that occur more than once, in `docs` with columns key, id and text.
 
-    Returns key and marks for the keys that have any.  A mark has the first and last
-    window of a stretch, and the offsets of the windows meant if not all are.  With only_earlier, a window counts if it also starts in a row
-    with a smaller id, otherwise if it starts at any other place.  Rows of one key
-    have equal texts and ids.
+    Returns key and marks, the first and last windows of runs, for the keys that have
+    any.  With only_earlier, a window counts if it also starts in a row with a smaller
+    id, otherwise if it starts at any other place.  Rows of one key have equal texts
+    and ids.
     """
     spark = docs.sparkSession
     base = run_dir(spark, "repeats")
@@ -117,11 +141,11 @@ def find_repeats(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], window
                 part = b.slice(at, 500)
                 found = [stretches(Hashes(symbols(t.encode())), window) for t in part.column(2).to_pylist()]
                 row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-                name, content, first, last = (np.concatenate(x) for x in zip(*found))
+                name, content, first, last, place = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(row), part.column(1).take(row), pa.array(name.view(np.int64)),
-                     pa.array(content.view(np.int64)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-                    ["key", "id", "name", "content", "first", "last"])
+                     pa.array(content.view(np.int64)), *(pa.array(x.astype(np.int32)) for x in (first, last, place))],
+                    ["key", "low", "name", "content", "first", "last", "place"])
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         """Counts are stored before they are joined, so that the join can split a
@@ -129,52 +153,59 @@ def find_repeats(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], window
         df.write.parquet(f"{base}/{name}")
         return spark.read.parquet(f"{base}/{name}")
 
+    def settle(rows: DataFrame, sizes: list[int]) -> DataFrame:
+        """Runs of repeated windows in `rows`, from `start` to `stop` within `whole`.
+
+        A row stands for n equal stretches or blocks, the first of them in document
+        `low`.  Those that differ under one name are cut into blocks of sizes[0]."""
+        level = len(sizes)
+        kinds = stored(rows.groupBy("name", "content").agg(
+            F.sum("n").alias("all_n"), F.min("low").alias("all_low"),
+            F.min(F.struct("key", "first", "last", "place")).alias("at")), f"kinds{level}")
+        # Rows for several stretches are repeats already, and only serve others to compare with.
+        asked = rows if only_earlier else rows.where("n = 1")
+        equal = asked.join(kinds.where("all_n > 1").select("name", "content", "all_low"), ["name", "content"])
+        equal = (equal.where("all_low < low") if only_earlier else equal).select(
+            "whole", "low", "start", F.expr("start + last - first").alias("stop"))
+        if not sizes:
+            return equal
+        mixed = stored(kinds.groupBy("name").agg(F.count("*").alias("kinds"), F.min("all_n").alias("least")).where(
+            "kinds > 1" if only_earlier else "kinds > 1 AND least = 1").select("name"), f"mixed{level}")
+        inner = stored(_cut_blocks(docs, kinds.join(mixed, "name"), symbols, window, sizes[0]), f"blocks{level}")
+        found = stored(settle(inner, sizes[1:]), f"found{level}").select(
+            "whole.*", F.col("low").alias("found_low"), F.col("start").alias("skip"), F.col("stop").alias("until"))
+        edge = asked.join(found, ["name", "content"]).where("low = found_low" if only_earlier else "true")
+        return equal.union(edge.select("whole", "low", F.expr("start + skip"), F.expr("start + until")))
+
     every = stored(docs.mapInArrow(
-        cut, "key bigint, id bigint, name bigint, content bigint, first int, last int"), "all")
+        cut, "key bigint, low bigint, name bigint, content bigint, first int, last int, place int"), "all")
     again = stored(every.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "again")
-    shared = stored(every.join(again, "name"), "shared")
-
-    kinds = stored(shared.groupBy("name", "content").agg(
-        F.count("*").alias("n"), F.min("id").alias("low"), F.min(F.struct("key", "first", "last")).alias("at")), "kinds")
-    # A name has open windows if its stretches differ and some of them is not settled.
-    mixed = stored(kinds.groupBy("name").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where(
-        "kinds > 1" if only_earlier else "kinds > 1 AND least = 1").select("name"), "mixed")
-    windows = stored(_single_windows(docs, kinds.join(mixed, "name"), symbols, window), "windows")
-    totals = stored(windows.groupBy("name", "hash").agg(F.sum("n").alias("all_n"), F.min("low").alias("all_low")).where(
-        "all_n > 1"), "totals")
-    # Stretches that are settled as a whole only serve the others to compare with.
-    hit = (windows if only_earlier else windows.where("n = 1")).join(totals, ["name", "hash"])
-    partly = stored((hit.where("all_low < low") if only_earlier else hit).groupBy("name", "content").agg(
-        F.collect_list("offset").alias("offsets"), F.first("low").alias("low")), "partly")
-
-    whole = shared.join(kinds.where("n > 1").select("name", "content", "low"), ["name", "content"])
-    whole = (whole.where("low < id") if only_earlier else whole).select(
-        "key", "first", "last", F.lit(None).cast("array<int>").alias("offsets"))
-    edge = shared.join(partly, ["name", "content"]).where("id = low" if only_earlier else "true").select(
-        "key", "first", "last", "offsets")
-    return whole.union(edge).groupBy("key").agg(F.collect_list(F.struct("first", "last", "offsets")).alias("marks"))
-
-
-def _single_windows(docs: DataFrame, opened: DataFrame, symbols: Callable, window: int) -> DataFrame:
-    """A row for each window of one stretch of each kind."""
-    wanted = opened.groupBy(F.col("at.key").alias("key")).agg(F.collect_list(F.struct(
-        "at.first", "at.last", "name", "content", "n", "low")).alias("cuts"))
-    texts = docs.select("key", "text").dropDuplicates(["key"]).join(wanted, "key").select("text", "cuts")
+    shared = stored(every.join(again, "name"), "shared").withColumns(
+        {"n": F.lit(1).cast("long"), "whole": F.col("key"), "start": F.col("first")})
+    return settle(shared, [isqrt(window), 1]).groupBy(F.col("whole").alias("key")).agg(
+        F.collect_list(F.struct("start", "stop")).alias("marks"))
+
+
+def _cut_blocks(docs: DataFrame, kinds: DataFrame, symbols: Callable, window: int, size: int) -> DataFrame:
+    """The blocks of one stretch of each kind."""
+    wanted = kinds.groupBy(F.col("at.key").alias("key")).agg(F.collect_list(F.struct(
+        "at.first", "at.last", "at.place", "name", "content", "all_n", "all_low")).alias("cuts"))
+    texts = docs.select("key", "text").dropDuplicates(["key"]).join(wanted, "key").select("key", "text", "cuts")
 
     def spell(batches):
         for b in batches:
-            for text, cuts in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                hashes = Hashes(symbols(text.encode()))
-                size = np.array([c["last"] - c["first"] + 1 for c in cuts])
-                start = np.concatenate([np.arange(c["first"], c["last"] + 1) for c in cuts])
-                column = {k: pa.array(np.repeat(np.array([c[k] for c in cuts], np.int64), size))
-                          for k in ("name", "content", "n", "low")}
-                offset = start - np.repeat([c["first"] for c in cuts], size)
-                yield pa.RecordBatch.from_pydict(
-                    column | {"offset": pa.array(offset.astype(np.int32)),
-                              "hash": pa.array(hashes.of(start, start + window).view(np.int64))})
+            for key, text, cuts in zip(*(c.to_pylist() for c in b.columns)):
+                first, last, place, name, content, n, low = np.array([tuple(c.values()) for c in cuts], np.int64).T
+                stretch, part, inner, begin, end = blocks(Hashes(symbols(text.encode())), window, size, first, last, place)
+                whole = pa.StructArray.from_arrays([pa.array(name[stretch]), pa.array(content[stretch])], ["name", "content"])
+                ints = {"first": begin, "last": end, "place": place[stretch], "start": begin - first[stretch]}
+                yield pa.RecordBatch.from_pydict({
+                    "whole": whole, "n": pa.array(n[stretch]), "low": pa.array(low[stretch]),
+                    "key": pa.array(np.full(len(stretch), key, np.int64)), "name": pa.array(part.view(np.int64)),
+                    "content": pa.array(inner.view(np.int64)), **{k: pa.array(v.astype(np.int32)) for k, v in ints.items()}})
 
-    return texts.mapInArrow(spell, "name bigint, content bigint, n bigint, low bigint, offset int, hash bigint")
+    return texts.mapInArrow(spell, "whole struct<name: bigint, content: bigint>, n bigint, low bigint, key bigint, "
+                                   "name bigint, content bigint, first int, last int, place int, start int")
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -187,14 +218,10 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _covered(marks: list[dict] | None, window: int, n: int) -> np.ndarray:
     """Which of n symbols lie in a marked window."""
     edges = np.zeros(n + 1, np.int64)
-    for m in marks or ():
-        if m["offsets"] is None:
-            edges[m["first"]] += 1
-            edges[m["last"] + window] -= 1
-        else:
-            start = m["first"] + np.array(m["offsets"])
-            np.add.at(edges, start, 1)
-            np.add.at(edges, start + window, -1)
+    if marks:
+        start, stop = np.array([(m["start"], m["stop"]) for m in marks]).T
+        np.add.at(edges, start, 1)
+        np.add.at(edges, stop + window, -1)
     return np.cumsum(edges[:n]) > 0
 
 
