@@ -1,12 +1,16 @@
 """Passages that documents repeat, as windows of a fixed number of symbols.
 
-A window is named by its rarest part: the smallest hash of the shorter runs inside
-it, at its leftmost place.  Neighbouring windows share that place, so a document is
-a row of stretches, each a few dozen windows long, and windows can only be equal if
-their stretches have equal names.
+Windows are gathered into stretches around a named place, so that windows can only be
+equal if they lie in stretches of one name.  Names come from one of two methods:
 
-Most text ends there, as its names occur once.  Stretches that are equal as a whole
-are settled next.  Where stretches have one name but differ, at the edges of repeats,
+* Words: fixed blocks.  Documents are cut side by side into blocks of half a window,
+  and these are the index.  Every run of that length, at every place, is looked up in
+  it.  A window has a whole block inside wherever it starts, so no repeat is missed.
+* Bytes: a window is named by its rarest part, the smallest hash of the shorter runs
+  inside it, at its leftmost place.  Neighbouring windows share that place.
+
+Most text ends there, as its names occur once.  Other stretches grow into repeats of
+full length: those that are equal as a whole are settled first.  Where stretches have one name but differ, at the edges of repeats,
 one of each kind is cut into blocks of windows, counted from the named place.  A
 block is named by the text that all its windows share, so an edit that lies in all of
 them rules them out at once, and single windows are compared only around its ends.
@@ -124,29 +128,82 @@ def blocks(hashes: Hashes, window: int, size: int, first: np.ndarray, last: np.n
     return stretch, name, hashes.of(begin, stop + window) + _mixed(extent), begin, stop
 
 
-def find_repeats(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], window: int, only_earlier: bool) -> DataFrame:
+_STRETCH = "key bigint, low bigint, name bigint, content bigint, first int, last int, place int"
+
+
+def _stretch_rows(found: list[tuple[np.ndarray, ...]], key: pa.Array, low: pa.Array) -> pa.RecordBatch:
+    """One batch for the stretches of several texts."""
+    row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+    name, content, first, last, place = (np.concatenate(x) for x in zip(*found))
+    return pa.RecordBatch.from_arrays(
+        [key.take(row), low.take(row), pa.array(name.view(np.int64)), pa.array(content.view(np.int64)),
+         *(pa.array(x.astype(np.int32)) for x in (first, last, place))],
+        ["key", "low", "name", "content", "first", "last", "place"])
+
+
+def _by_rarest_part(docs: DataFrame, symbols: Callable, window: int, stored: Callable) -> DataFrame:
+    """Every document's stretches, named by their smallest inner hash."""
+    def cut(batches):
+        for b in batches:
+            for at in range(0, b.num_rows, 500):
+                part = b.slice(at, 500)
+                found = [stretches(Hashes(symbols(t.encode())), window) for t in part.column(2).to_pylist()]
+                yield _stretch_rows(found, part.column(0), part.column(1))
+
+    return stored(docs.mapInArrow(cut, _STRETCH), "all")
+
+
+def _by_fixed_blocks(docs: DataFrame, symbols: Callable, window: int, stored: Callable) -> DataFrame:
+    """The stretches around each run that equals a block of another place."""
+    size = (window + 1) // 2
+
+    def runs(step: int) -> DataFrame:
+        def roll(batches):
+            for b in batches:
+                for at in range(0, b.num_rows, 500):
+                    part = b.slice(at, 500)
+                    hashes = [Hashes(symbols(t.encode())) for t in part.column(1).to_pylist()]
+                    place = [np.arange(0, h.n - size + 1 if h.n >= window else 0, step) for h in hashes]
+                    row = pa.array(np.repeat(np.arange(len(place)), [len(p) for p in place]))
+                    name = np.concatenate([h.of(p, p + size) for h, p in zip(hashes, place)])
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0).take(row), pa.array(name.view(np.int64)), pa.array(np.concatenate(place).astype(np.int32))],
+                        ["key", "name", "place"])
+        return docs.select("key", "text").mapInArrow(roll, "key bigint, name bigint, place int")
+
+    index = stored(runs(size).select("name").distinct(), "index")
+    hits = stored(runs(1).join(index.hint("shuffle_hash"), "name", "left_semi"), "hits")
+    again = stored(hits.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "places")
+    places = hits.join(again, "name").groupBy("key").agg(F.collect_set(F.struct("name", "place")).alias("hits"))
+
+    def cut(batches):
+        for b in batches:
+            for at in range(0, b.num_rows, 500):
+                part, found = b.slice(at, 500), []
+                for text, hit in zip(part.column(2).to_pylist(), part.column(3)):
+                    hashes = Hashes(symbols(text.encode()))
+                    name, place = (hit.values.field(i).to_numpy().astype(np.int64) for i in (0, 1))
+                    first, last = np.maximum(place + size - window, 0), np.minimum(place, hashes.n - window)
+                    content = hashes.of(first, last + window) + _mixed(((place - first) * window + last - first).astype(np.uint64))
+                    found.append((name, content, first, last, place))
+                yield _stretch_rows(found, part.column(0), part.column(1))
+
+    return stored(docs.join(places, "key").select("key", "id", "text", "hits").mapInArrow(cut, _STRETCH), "all")
+
+
+def find_repeats(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], window: int, only_earlier: bool,
+                 name_stretches: Callable, sizes: list[int]) -> DataFrame:
     """Windows that occur more than once, in `docs` with columns key, id and text.
 
     Returns key and marks, the first and last windows of runs, for the keys that have
     any.  With only_earlier, a window counts if it also starts in a row with a smaller
     id, otherwise if it starts at any other place.  Rows of one key have equal texts
-    and ids.
+    and ids.  `sizes` are the sizes of the blocks into which differing stretches are
+    cut, down to single windows.
     """
     spark = docs.sparkSession
     base = run_dir(spark, "repeats")
 
-    def cut(batches):
-        for b in batches:
-            for at in range(0, b.num_rows, 500):
-                part = b.slice(at, 500)
-                found = [stretches(Hashes(symbols(t.encode())), window) for t in part.column(2).to_pylist()]
-                row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-                name, content, first, last, place = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(row), part.column(1).take(row), pa.array(name.view(np.int64)),
-                     pa.array(content.view(np.int64)), *(pa.array(x.astype(np.int32)) for x in (first, last, place))],
-                    ["key", "low", "name", "content", "first", "last", "place"])
-
     def stored(df: DataFrame, name: str) -> DataFrame:
         """Counts are stored before they are joined, so that the join can split a
         name that many rows have."""
@@ -177,12 +234,11 @@ def find_repeats(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], window
         edge = asked.join(found, ["name", "content"]).where("low = found_low" if only_earlier else "true")
         return equal.union(edge.select("whole", "low", F.expr("start + skip"), F.expr("start + until")))
 
-    every = stored(docs.mapInArrow(
-        cut, "key bigint, low bigint, name bigint, content bigint, first int, last int, place int"), "all")
+    every = name_stretches(docs, symbols, window, stored)
     again = stored(every.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "again")
     shared = stored(every.join(again, "name"), "shared").withColumns(
         {"n": F.lit(1).cast("long"), "whole": F.col("key"), "start": F.col("first")})
-    return settle(shared, [isqrt(window), 1]).groupBy(F.col("whole").alias("key")).agg(
+    return settle(shared, sizes).groupBy(F.col("whole").alias("key")).agg(
         F.collect_list(F.struct("start", "stop")).alias("marks"))
 
 
@@ -228,7 +284,8 @@ def _covered(marks: list[dict] | None, window: int, n: int) -> np.ndarray:
 def _remove(docs: DataFrame, id_col: str, text_col: str, symbols: Callable, window: int, only_earlier: bool,
             columns: str, result: Callable[[bytes, list | None], tuple]) -> DataFrame:
     rows = _keyed(docs, id_col, text_col)
-    marks = find_repeats(rows.select("key", "id", "text"), symbols, window, only_earlier)
+    marks = find_repeats(rows.select("key", "id", "text"), symbols, window, only_earlier,
+                         *((_by_fixed_blocks, [1]) if only_earlier else (_by_rarest_part, [isqrt(window), 1])))
     marked = rows.join(marks, "key", "left").select("own_id", "text", "marks")
     names = ["own_id", *(c.split()[0] for c in columns.split(", "))]
 
