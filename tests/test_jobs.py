@@ -3,6 +3,7 @@ free random choices and the XML source."""
 
 from __future__ import annotations
 
+import bz2
 import json
 import os
 import tempfile
@@ -10,6 +11,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from wayfarer.operators import gazetteer as gz
 from wayfarer.operators import nodes as nd
 from wayfarer.operators import places as pl
 from wayfarer.operators import search as se
@@ -173,27 +175,56 @@ def test_nodes_to_places_keys(spark, root):
     assert out.count() > 0
 
 
+def test_node_update_lists_changed_places_once(spark):
+    # Made-up nodes: a renamed place, one that loses its name, a new one, an older version, an untagged node.
+    schema = ("node_id long, version long, ts string, uid string, user_name string, changeset long, "
+              "lat double, lon double, tags array<struct<k: string, v: string>>")
+
+    def node(i, version, name, lat=1.0):
+        return (i, version, "2020-01-01T00:00:00Z", "1", "a", None, lat, 2.0, None if name is None else [("name", name)])
+
+    stored = spark.createDataFrame([node(1, 1, "Fox"), node(2, 1, "Hen"), node(4, 3, "Owl"), node(5, 1, None)], schema)
+    update = spark.createDataFrame([node(1, 2, "Red Fox"), node(2, 2, ""), node(3, 1, "Elk"), node(3, 1, "Elk"),
+                                    node(4, 2, "Old Owl"), node(5, 2, None, 3.0)], schema)
+    out = tempfile.mkdtemp(prefix="wayfarer-update-")
+    rows = sorted(tuple(r) for r in jobs.apply_node_update(spark, stored, update, out).collect())
+    assert rows == [(1, "changed", 2, "Fox", "Red Fox"), (2, "removed", 2, "Hen", None), (3, "added", 1, None, "Elk")]
+    assert jobs.apply_node_update(spark, stored, update, out).count() == 0
+
+
+def test_read_gazetteer_tsv(spark):
+    # A made-up file: quoted tabs, quotes and line breaks, outer spaces, a backslash, empty fields.
+    values = ["a\tb", 'the "Old" inn', "two\nlines", " padded ", "back\\slash", ""]
+    fields = ['"a\tb"', '"the ""Old"" inn"', '"two\nlines"', " padded ", "back\\slash", ""] + [""] * 17
+    d = tempfile.mkdtemp(prefix="wayfarer-tsv-")
+    for name in ("a.tsv", "b.tsv"):
+        with open(os.path.join(d, name), "w", encoding="utf-8") as fh:
+            fh.write("\t".join(gz.GAZETTEER_COLUMNS) + "\n" + "\t".join(fields) + "\n")
+    rows = gz.read_gazetteer_tsv(spark, d).collect()
+    assert [tuple(r)[:6] for r in rows] == [(*values[:5], None)] * 2
+
+
 def test_read_osm_xml(spark):
     # A made-up extract: a tagged node, a self-closing one, a way.
     xml = """<?xml version='1.0' encoding='UTF-8'?>
 <osm version="0.6">
  <node id="10" version="2" timestamp="2020-01-01T00:00:00Z" uid="5" user="a" changeset="9" lat="51.5" lon="-0.1">
   <tag k="amenity" v="pub"/>
-  <tag k="name" v="Fox &amp; Hound"/>
+  <tag k="name" v=" Fox &amp; Hound&#39;s"/>
  </node>
  <node id="11" version="1" timestamp="2020-01-02T00:00:00Z" uid="6" user="b" changeset="9" lat="1.5" lon="2.5"/>
  <way id="12" version="1"><nd ref="10"/><tag k="name" v="Road"/></way>
 </osm>
 """
     d = tempfile.mkdtemp(prefix="wayfarer-xml-")
-    with open(os.path.join(d, "x.osm"), "w") as fh:
+    with bz2.open(os.path.join(d, "x.osm.bz2"), "wt") as fh:
         fh.write(xml)
     rows = read_osm_nodes(spark, d).orderBy("node_id").collect()
     assert [r.node_id for r in rows] == [10, 11]
-    assert [(t.k, t.v) for t in rows[0].tags] == [("amenity", "pub"), ("name", "Fox & Hound")]
+    assert [(t.k, t.v) for t in rows[0].tags] == [("amenity", "pub"), ("name", " Fox & Hound's")]
     assert rows[1].tags is None
     named = nd.named_nodes(read_osm_nodes(spark, d)).collect()
-    assert [r.name for r in named] == ["Fox & Hound"]
+    assert [r.name for r in named] == [" Fox & Hound's"]
 
 
 def test_plans_keep_python_out_of_the_row_path(spark, root):

@@ -34,9 +34,11 @@ COORDINATE_TEXT = r"^-?[0-9]+\.[0-9]+$"
 
 
 def read_gazetteer_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """The raw 23-column TSV (one header row, '"' quoting), all text."""
+    """The raw 23-column TSV, all text.  Each file has a header row; a value that
+    holds a tab, a quote or a line break is quoted, and empty fields are NULL."""
     schema = ", ".join(f"{c} string" for c in GAZETTEER_COLUMNS)
-    return spark.read.csv(path, sep="\t", header=True, quote='"', escape='"', schema=schema)
+    return spark.read.csv(path, sep="\t", header=True, quote='"', escape='"', schema=schema,
+                          multiLine=True, enforceSchema=True, maxCharsPerColumn=-1)
 
 
 def _typed(c: str):

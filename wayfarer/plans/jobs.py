@@ -34,6 +34,13 @@ def _places(spark, data_dir) -> DataFrame:
     return pl.load_places(_lines(spark, data_dir))
 
 
+def _stored_places(spark, data_dir) -> DataFrame:
+    """Places stored by cell, for searches that pass over them more than once."""
+    path = run_dir(spark, "places")
+    append_new_places(_places(spark, data_dir), path)
+    return read_places(spark, path)
+
+
 def _positions(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "visitor_positions")
 
@@ -183,6 +190,21 @@ def build_node_documents(spark: SparkSession, data_dir: str, out_dir: str | None
     return back.select("id", "geo_20km", "ts", "lat", "lon", F.to_json("obj").alias("doc"))
 
 
+def apply_node_update(spark: SparkSession, nodes: DataFrame, update: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Bring stored nodes up to date and list the places that changed.
+
+    The stored table keeps the current version of each node, so applying the same
+    update again leaves it as it is.  It is a versioned table: readers of the former
+    version are not disturbed, and `read_current` sees the new one."""
+    table = f"{out_dir or run_dir(spark, 'node_update')}/nodes"
+    stored = read_if_exists(spark, table)
+    if stored is None:
+        replace_table(nd.current_versions(nodes), table)
+    before = read_current(spark, table)
+    replace_table(nd.current_versions(before.unionByName(update)), table)
+    return nd.place_changes(before, read_current(spark, table))
+
+
 # ---- gazetteer ---------------------------------------------------------
 
 def read_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +410,7 @@ def site_nearest_pubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def places_in_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return se.places_in_cell(_places(spark, data_dir), None, "pub")
+    return se.places_in_cell(_stored_places(spark, data_dir), None, "pub")
 
 
 def match_any_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,7 +418,7 @@ def match_any_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return se.match_all_tags(_places(spark, data_dir))
+    return se.match_all_tags(_stored_places(spark, data_dir))
 
 
 def search_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,7 +434,7 @@ def site_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return se.hotspots(_places(spark, data_dir))
+    return se.hotspots(_stored_places(spark, data_dir))
 
 
 def pick_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,7 +442,7 @@ def pick_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return se.sample_cell(_places(spark, data_dir))
+    return se.sample_cell(_stored_places(spark, data_dir))
 
 
 def radius_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
