@@ -192,14 +192,13 @@ def _by_fixed_blocks(docs: DataFrame, symbols: Callable, window: int, stored: Ca
 
 
 def find_repeats(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], window: int, only_earlier: bool,
-                 name_stretches: Callable, sizes: list[int]) -> DataFrame:
+                 name_stretches: Callable) -> DataFrame:
     """Windows that occur more than once, in `docs` with columns key, id and text.
 
     Returns key and marks, the first and last windows of runs, for the keys that have
     any.  With only_earlier, a window counts if it also starts in a row with a smaller
     id, otherwise if it starts at any other place.  Rows of one key have equal texts
-    and ids.  `sizes` are the sizes of the blocks into which differing stretches are
-    cut, down to single windows.
+    and ids.
     """
     spark = docs.sparkSession
     base = run_dir(spark, "repeats")
@@ -238,7 +237,7 @@ def find_repeats(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], window
     again = stored(every.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "again")
     shared = stored(every.join(again, "name"), "shared").withColumns(
         {"n": F.lit(1).cast("long"), "whole": F.col("key"), "start": F.col("first")})
-    return settle(shared, sizes).groupBy(F.col("whole").alias("key")).agg(
+    return settle(shared, [isqrt(window), 1]).groupBy(F.col("whole").alias("key")).agg(
         F.collect_list(F.struct("start", "stop")).alias("marks"))
 
 
@@ -285,7 +284,7 @@ def _remove(docs: DataFrame, id_col: str, text_col: str, symbols: Callable, wind
             columns: str, result: Callable[[bytes, list | None], tuple]) -> DataFrame:
     rows = _keyed(docs, id_col, text_col)
     marks = find_repeats(rows.select("key", "id", "text"), symbols, window, only_earlier,
-                         *((_by_fixed_blocks, [1]) if only_earlier else (_by_rarest_part, [isqrt(window), 1])))
+                         _by_fixed_blocks if only_earlier else _by_rarest_part)
     marked = rows.join(marks, "key", "left").select("own_id", "text", "marks")
     names = ["own_id", *(c.split()[0] for c in columns.split(", "))]
 
