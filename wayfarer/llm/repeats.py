@@ -5,7 +5,7 @@ equal if they lie in stretches of one name.  Names come from one of two methods:
 
 * Words: fixed blocks.  Documents are cut side by side into blocks of half a window,
   and these are the index.  Every run of that length, at every place, is looked up in
-  it.  A window has a whole block inside wherever it starts, so no repeat is missed.
+  it, many in one row.  A window has a whole block inside wherever it starts, so no repeat is missed.
 * Bytes: a window is named by its rarest part, the smallest hash of the shorter runs
   inside it, at its leftmost place.  Neighbouring windows share that place.
 
@@ -129,6 +129,7 @@ def blocks(hashes: Hashes, window: int, size: int, first: np.ndarray, last: np.n
 
 
 _STRETCH = "key bigint, low bigint, name bigint, content bigint, first int, last int, place int"
+_BUCKET_CHARS = 1 << 26  # text whose runs share a bucket of the index; a bucket has to fit in a task
 
 
 def _stretch_rows(found: list[tuple[np.ndarray, ...]], key: pa.Array, low: pa.Array) -> pa.RecordBatch:
@@ -153,42 +154,83 @@ def _by_rarest_part(docs: DataFrame, symbols: Callable, window: int, stored: Cal
     return stored(docs.mapInArrow(cut, _STRETCH), "all")
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Sorted 32-bit numbers as differences, one byte plane after another.  The high
+    planes are nearly all zero, which Spark's own compression then removes."""
+    return np.diff(values, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel(), dtype=np.uint32)
+
+
+def _among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted list."""
+    if not len(listed):
+        return np.zeros(len(values), bool)
+    return listed[np.minimum(np.searchsorted(listed, values), len(listed) - 1)] == values
+
+
 def _by_fixed_blocks(docs: DataFrame, symbols: Callable, window: int, stored: Callable) -> DataFrame:
-    """The stretches around each run that equals a block of another place."""
+    """The stretches around each run that equals a block of another place.
+
+    Documents ask in packs: a pack sends the names of all its runs, shortened to 32
+    bits, to the buckets that hold the index, and gets back those that are there and
+    occur at more than one place.  Shortened names may find a run too many, never one
+    too few; full names are compared afterwards."""
     size = (window + 1) // 2
+    packs = stored(docs.withColumn("pack", F.expr("monotonically_increasing_id() div 200")), "packs")
+    length = packs.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = length // _BUCKET_CHARS + 8
 
-    def runs(step: int) -> DataFrame:
-        def roll(batches):
-            for b in batches:
-                for at in range(0, b.num_rows, 500):
-                    part = b.slice(at, 500)
-                    hashes = [Hashes(symbols(t.encode())) for t in part.column(1).to_pylist()]
-                    place = [np.arange(0, h.n - size + 1 if h.n >= window else 0, step) for h in hashes]
-                    row = pa.array(np.repeat(np.arange(len(place)), [len(p) for p in place]))
-                    name = np.concatenate([h.of(p, p + size) for h, p in zip(hashes, place)])
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(row), pa.array(name.view(np.int64)), pa.array(np.concatenate(place).astype(np.int32))],
-                        ["key", "name", "place"])
-        return docs.select("key", "text").mapInArrow(roll, "key bigint, name bigint, place int")
-
-    index = stored(runs(size).select("name").distinct(), "index")
-    hits = stored(runs(1).join(index.hint("shuffle_hash"), "name", "left_semi"), "hits")
-    again = stored(hits.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "places")
-    places = hits.join(again, "name").groupBy("key").agg(F.collect_set(F.struct("name", "place")).alias("hits"))
+    def runs(text: str) -> tuple[Hashes, np.ndarray]:
+        hashes = Hashes(symbols(text.encode()))
+        place = np.arange(hashes.n - size + 1 if hashes.n >= window else 0)
+        return hashes, hashes.of(place, place + size)
 
-    def cut(batches):
-        for b in batches:
-            for at in range(0, b.num_rows, 500):
-                part, found = b.slice(at, 500), []
-                for text, hit in zip(part.column(2).to_pylist(), part.column(3)):
-                    hashes = Hashes(symbols(text.encode()))
-                    name, place = (hit.values.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-                    first, last = np.maximum(place + size - window, 0), np.minimum(place, hashes.n - window)
-                    content = hashes.of(first, last + window) + _mixed(((place - first) * window + last - first).astype(np.uint64))
-                    found.append((name, content, first, last, place))
-                yield _stretch_rows(found, part.column(0), part.column(1))
+    def short(names: np.ndarray) -> np.ndarray:
+        """Bucket and shortened name in one number."""
+        return (names >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | names & np.uint64(0xFFFFFFFF)
 
-    return stored(docs.join(places, "key").select("key", "id", "text", "hits").mapInArrow(cut, _STRETCH), "all")
+    def ask(batches):
+        for b in batches:
+            pack = b.column(0).to_numpy()
+            for p in np.unique(pack):
+                names = [short(runs(t)[1]) for t in b.column(1).filter(pa.array(pack == p)).to_pylist()]
+                every, n = np.unique(np.concatenate(names), return_counts=True)
+                sent = every, every[n > 1], np.unique(np.concatenate([x[::size] for x in names]))
+                bucket = np.unique(every >> np.uint64(32))
+                cuts = [np.searchsorted(x, np.append(bucket, bucket[-1:] + np.uint64(1)) << np.uint64(32)) for x in sent]
+                parts = [[_packed(x[i:j].astype(np.uint32)) for i, j in zip(c[:-1], c[1:])] for x, c in zip(sent, cuts)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bucket.astype(np.int64)), pa.array(np.full(len(bucket), p)), *(pa.array(x, pa.binary()) for x in parts)],
+                    ["bucket", "pack", "names", "twice", "blocks"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        names, twice, blocks = ([_unpacked(x) for x in asked[c].to_pylist()] for c in ("names", "twice", "blocks"))
+        index = np.unique(np.concatenate(blocks))
+        hits = [x[_among(x, index)] for x in names]
+        found, n = np.unique(np.concatenate(hits + twice), return_counts=True)
+        found = found[n > 1]
+        hits = [_packed(x[_among(x, found)]) for x in hits]
+        return pa.table({"pack": asked["pack"], "bucket": asked["bucket"], "hits": pa.array(hits, pa.binary())})
+
+    asked = packs.select("pack", "text").mapInArrow(ask, "bucket bigint, pack bigint, names binary, twice binary, blocks binary")
+    hits = stored(asked.groupBy("bucket").applyInArrow(answer, "pack bigint, bucket bigint, hits binary").where("length(hits) > 0"), "hits")
+
+    def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        wanted = [np.uint64(b) << np.uint64(32) | _unpacked(h).astype(np.uint64)
+                  for b, h in zip(answers["bucket"].to_pylist(), answers["hits"].to_pylist())]
+        wanted, found = np.sort(np.concatenate([np.zeros(0, np.uint64), *wanted])), []
+        for text in texts["text"].to_pylist():
+            hashes, names = runs(text)
+            place = np.flatnonzero(_among(short(names), wanted))
+            first, last = np.maximum(place + size - window, 0), np.minimum(place, hashes.n - window)
+            content = hashes.of(first, last + window) + _mixed(((place - first) * window + last - first).astype(np.uint64))
+            found.append((names[place], content, first, last, place))
+        return pa.Table.from_batches([_stretch_rows(found, *(texts[c].combine_chunks() for c in ("key", "id")))])
+
+    return stored(packs.groupBy("pack").cogroup(hits.groupBy("pack")).applyInArrow(cut, _STRETCH), "all")
 
 
 def find_repeats(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], window: int, only_earlier: bool,
