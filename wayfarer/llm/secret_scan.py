@@ -5,9 +5,10 @@ are reported wherever they stand.  A short password, a login or an address says
 little alone.  Such weak parts are linked: a secret counts if a login or access
 key stands within its scope, a login if a secret does, and an address if both do.
 
-The scope of a part reaches `SCOPE` characters to either side.  Parts meet the
-scopes around them in a range window over their positions.  It joins intervals
-without pairing parts, so a document full of parts costs no more than a sort.
+The scope of a part reaches from `SCOPE` characters before its start to as many
+after its end.  Of the parts that start before a scope is over, the one that ends
+last shows whether any reaches into it.  A range window over the positions finds
+it without pairing parts, so a document full of parts costs no more than a sort.
 """
 
 from __future__ import annotations
@@ -64,17 +65,20 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     end = F.sum(F.col("gap") + F.col("size")).over(of_kind)
     placed = parts.select("row", "id", "kind", "good", (end - F.col("size")).cast("int").alias("start"),
                           end.cast("int").alias("end"))
-    scope = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
+    # Each part stands at its start, where others find it, and at its end, where it looks for others.
+    edges = placed.select("*", F.posexplode(F.array("start", "end")).alias("edge", "at"))
+    scope = Window.partitionBy("row").orderBy("at").rangeBetween(Window.unboundedPreceding, SCOPE)
 
     def near(*kinds: str) -> Column:
         numbers = [KINDS.index(k) for k in kinds]
-        return F.coalesce(F.max(F.col("kind").isin(numbers) & F.col("good")).over(scope), F.lit(False))
+        furthest = F.max(F.when(F.col("kind").isin(numbers) & F.col("good"), F.col("end"))).over(scope)
+        return F.coalesce(furthest >= F.col("start") - SCOPE, F.lit(False))
 
     has_login, has_secret = near("access", "login"), near("assign", "secret")
     linked = (F.when(F.col("kind") == KINDS.index("login"), has_secret)
               .when(F.col("kind") == KINDS.index("secret"), has_login)
               .when(F.col("kind") == KINDS.index("endpoint"), has_login & has_secret).otherwise(True))
-    judged = placed.withColumn("reported", F.col("good") & linked)
+    judged = edges.withColumn("reported", F.col("good") & linked).where("edge = 1")
     span = F.when(F.col("reported"), F.struct("start", "kind", "end"))
     found = judged.groupBy("row", "id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
     names = F.array(*[F.lit(k) for k in KINDS])
