@@ -69,6 +69,17 @@ def test_language_of_odd_rows(spark):
     assert sample_labelled_text(labelled.limit(0)) == {}
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    copies = spark.range(20000).select(F.lit("the same text again").alias("text"), F.lit("en").alias("lang"))
+    others = spark.range(100).select(F.concat(F.lit("text number "), "id").alias("text"), F.lit("en").alias("lang"))
+    assert len(sample_labelled_text(copies.union(others))["en"]) == 101
+    # One of many is expected here, and one of each language is certain.
+    few = others.select("text", F.explode(F.array(*[F.lit(f"l{i}") for i in range(30)])).alias("lang"))
+    few = few.select(F.concat("text", F.lit(" "), "lang").alias("text"), "lang")
+    found = sample_labelled_text(few, docs_per_language=1)
+    assert len(found) == 30 and all(1 <= len(v) <= 2 for v in found.values())
+
+
 def test_pieces_equal_sentencepiece(spark):
     import sentencepiece
 

@@ -17,31 +17,37 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 _PIECE = 512  # bytes parsed in step; each piece starts a new phrase
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter; a null text has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def sample_labelled_text(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                          docs_per_language: int = 300, chars_per_doc: int = 400) -> dict[str, list[str]]:
-    """A bounded sample of labelled text: about `docs_per_language` distinct
-    texts of each language, picked by the hash of the text, up to
-    `chars_per_doc` characters of each.  Rows with a null text or language
-    are not used."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        "text IS NOT NULL AND lang IS NOT NULL AND lang <> ''")
-    counts = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
+    """A bounded sample of labelled text: the first `chars_per_doc` characters
+    of about `docs_per_language` texts of each language, and of one at least.
+    They are picked by their hash, and copies count once.  Rows without a
+    language, or without a letter in those characters, are not used."""
+    rows = labelled.select(F.substring(text_col, 1, chars_per_doc).alias("text"), F.col(lang_col).alias("lang")).where(
+        has_letter(F.col("text")) & (F.col("lang") != ""))
+    unit = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    sizes = rows.select("lang", unit.alias("unit")).distinct().groupBy("lang").agg(
+        F.count("*").alias("n"), F.min("unit").alias("first")).collect()
+    if not sizes:
         return {}
-    share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, docs_per_language / n)))
-                         for k, n in sorted(counts.items())])
-    unit = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    picked = (rows.where(unit < share)
-              .select("lang", F.substring("text", 1, chars_per_doc).alias("text"))
-              .distinct().orderBy(F.xxhash64("text"), "text", "lang")
-              .limit(2 * docs_per_language * len(counts)))
+    # The text with the smallest hash is always picked.
+    bound = F.coalesce(*[F.when(F.col("lang") == r["lang"], F.lit(max(r["first"], int((1 << 30) * docs_per_language / r["n"]))))
+                         for r in sorted(sizes)])
+    order = Window.partitionBy("lang").orderBy(unit, "text")
+    picked = (rows.where(unit <= bound).distinct().withColumn("nth", F.row_number().over(order))
+              .where(F.col("nth") <= 2 * docs_per_language).orderBy("lang", F.xxhash64("text"), "text"))
     sample: dict[str, list[str]] = {}
     for r in picked.collect():
         sample.setdefault(r["lang"], []).append(r["text"])
@@ -163,8 +169,7 @@ def identify_language(docs: DataFrame, sample: dict[str, list[str]], id_col: str
     text when the sample is empty, gets `und` with score 0.
     """
     frozen = tuple((k, tuple(v)) for k, v in sorted(sample.items()))
-    has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.col(id_col).alias("id"), F.when(has_letter, F.col(text_col)).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.when(has_letter(F.col(text_col)), F.col(text_col)).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
 
     def predict(batches):
