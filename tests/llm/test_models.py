@@ -80,6 +80,13 @@ def test_copies_do_not_crowd_out_a_language(spark):
     assert len(found) == 30 and all(1 <= len(v) <= 2 for v in found.values())
 
 
+def test_a_stray_label_wins_no_documents(spark, root):
+    docs = spark.read.parquet(os.path.join(root, "sf0.01", "documents.parquet"))
+    sample = sample_labelled_text(docs)
+    before, after = (identify_language(docs, s).select("doc_id", "lang_pred").collect() for s in (sample, sample | {"xx": ["ok"]}))
+    assert sorted(before) == sorted(after)
+
+
 def test_pieces_equal_sentencepiece(spark):
     import sentencepiece
 

@@ -4,8 +4,8 @@ Labelled text of each language becomes a suffix automaton, which recognises
 every substring of that text.  A document is parsed against each automaton
 into the longest phrases it knows; a language whose text resembles the
 document needs few phrases.  Phrases times the bits needed to point into the
-labelled text, per byte, estimate the cross entropy, and the language with
-the lowest estimate wins.
+labelled text, 8 at least, per byte, estimate the cross entropy, and the language
+with the lowest estimate wins.
 
 Only the labelled sample reaches the driver and the workers.  Its size is set
 by `docs_per_language` and `bytes_per_language`, whatever the corpus size.
@@ -104,7 +104,8 @@ class CrossParser:
                  for k, v in sample.items()}
         texts = {k: t for k, t in texts.items() if t}
         self.languages = list(texts)
-        self.bits = np.log2([len(t) + 1 for t in texts.values()])
+        # A phrase may be one byte that the labelled text does not hold, which takes 8 bits to spell out.
+        self.bits = np.maximum(8, np.log2([len(t) + 1 for t in texts.values()]))
         used = sorted(set(b"".join(texts.values())))
         # Class 0: bytes in no labelled text.  Last class: padding.
         symbol = np.zeros(256, np.uint8)
