@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.decontaminate import find_leaks
-from wayfarer.llm.language_id import UNDETERMINED, identify_language, sample_labelled_text
+from wayfarer.llm.language_id import UNDETERMINED, has_letter, identify_language, sample_labelled_text
 from wayfarer.llm.pieces import encode_pieces, model_path
 from wayfarer.llm.secret_scan import mask_secrets
 from wayfarer.llm.simhash import near_duplicates
@@ -28,8 +28,13 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language, which are those without a letter."""
-    found = identify_language(docs, sample_labelled_text(docs))
+    """Drop documents without a language, which are those without a letter.
+    If no document is labelled, no language can be told from another, and all
+    that have a letter stay."""
+    sample = sample_labelled_text(docs)
+    if not sample:
+        return docs.where(has_letter(F.col("text")))
+    found = identify_language(docs, sample)
     return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED).select("doc_id"))
 
 
