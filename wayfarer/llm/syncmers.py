@@ -6,8 +6,10 @@ with the smallest hash stands at either end.  That depends on the run alone, so
 edit changes only the anchors it touches and equal passages have equal anchors
 wherever they stand.
 
-A fingerprint keeps the smallest hashes of all anchors of the whole text.  The
-share that two fingerprints have in common estimates that of the anchors.
+A fingerprint keeps anchors of the whole text with their positions: all of a short
+text, and a fixed quarter of all hashes of a longer one, so it grows with the text.
+Two texts are matched at the offset at which most of their anchors agree.  A passage
+counts where it stands in order, also if one text is only a small part of the other.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 K, S = 5, 2
-KEPT = 64  # hashes in a fingerprint
+FULL = 64  # texts with up to so many distinct anchors keep them all
 _INNER = K - S + 1  # runs of S symbols in a run of K
 
 
@@ -54,22 +56,105 @@ def syncmers(text: Column) -> Column:
     return _let(symbols, of_symbols)
 
 
+def _hash(x: Column) -> Column:
+    return F.shiftright(x, 32)
+
+
+def _at(x: Column) -> Column:
+    return x.bitwiseAND(F.lit((1 << 32) - 1))
+
+
+def _in_quarter(x: Column) -> Column:
+    """Whether an anchor is kept however long its text is."""
+    return x.bitwiseAND(F.lit(3 << 32)) == 0
+
+
 def fingerprint(text: Column) -> Column:
-    """The KEPT smallest distinct anchor hashes, 32 bits each, in order."""
-    hashes = F.transform(syncmers(text), lambda x: F.shiftrightunsigned(x["hash"], 32))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, KEPT)
+    """The anchors kept of a text, in order of their hashes: 32 bits of the hash,
+    then 32 bits of the position."""
+    packed = F.transform(syncmers(text), lambda x: x["hash"].bitwiseAND(F.lit(-1 << 32)).bitwiseOR(x["at"].cast("long")))
+
+    def kept(a: Column) -> Column:
+        few = F.size(F.array_distinct(F.transform(a, _hash))) <= FULL
+        return F.sort_array(F.when(few, a).otherwise(F.filter(a, _in_quarter)))
+
+    return _let(packed, kept)
 
 
 def spell(prints: Column) -> Column:
-    """A fingerprint as text: eight hexadecimal digits for each hash."""
-    return F.array_join(F.transform(prints, lambda x: F.lower(F.lpad(F.hex(x), 8, "0"))), "")
+    """A fingerprint as text: 16 hexadecimal digits for each anchor."""
+    return F.array_join(F.transform(prints, lambda x: F.lower(F.lpad(F.hex(x), 16, "0"))), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The estimated share of anchors that two texts have in common, 0 to 1.
-    Two texts without anchors are alike."""
-    def share(least: Column) -> Column:
-        common = F.size(F.array_intersect(F.array_intersect(least, a), b))
-        return F.when(F.size(least) == 0, 1.0).otherwise(common / F.size(least))
+    """The estimated share of the shorter text's anchors that the longer one has in
+    the same order, 0 to 1.  Insertions and deletions may move them by an eighth of
+    the shorter text.  Two texts without anchors are alike."""
+    def length(x: Column) -> Column:
+        return F.coalesce(F.array_max(F.transform(x, _at)), F.lit(-1))
+
+    def compare(p: Column) -> Column:
+        # If one text has only the quarter, the other is compared by its quarter too.
+        quarter = F.exists(p, lambda x: F.forall(x, _in_quarter))
+        same = F.when(quarter, F.transform(p, lambda x: F.filter(x, _in_quarter))).otherwise(p)
+        by_length = F.when(length(p[0]) <= length(p[1]), same).otherwise(F.reverse(same))
+        slack = F.greatest(F.lit(16), F.floor(F.least(length(p[0]), length(p[1])) / 8))
+        return F.when((F.size(p[0]) == 0) & (F.size(p[1]) == 0), 1.0).otherwise(
+            _let(F.struct(by_length.alias("texts"), slack.alias("slack")),
+                 lambda x: _share_in_order(x["texts"][0], x["texts"][1], x["slack"])))
+
+    return _let(F.array(a, b), compare)
+
+
+def _merge(short: Column, long: Column, offset: Column) -> Column:
+    """The anchors of two texts by hash and position, the shorter text's moved by
+    `offset`.  The last bit tells the longer text's."""
+    def place(x: Column, at: Column, side: int) -> Column:
+        return x.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(F.shiftleft(F.greatest(at, F.lit(0)), 1)).bitwiseOR(F.lit(side).cast("long"))
+
+    return F.sort_array(F.concat(F.transform(short, lambda x: place(x, _at(x) + offset, 0)),
+                                 F.transform(long, lambda x: place(x, _at(x), 1))))
+
+
+def _step(x: Column, y: Column) -> Column:
+    """How far the longer text's anchor stands after the shorter one's, for two
+    merged anchors of equal hash, one of each text; else null."""
+    side = x.bitwiseAND(F.lit(1).cast("long"))
+    far = F.shiftright(_at(y), 1) - F.shiftright(_at(x), 1)
+    return F.when((_hash(x) == _hash(y)) & (side != y.bitwiseAND(F.lit(1).cast("long"))), F.when(side == 0, far).otherwise(-far))
+
+
+def _share_in_order(short: Column, long: Column, slack: Column) -> Column:
+    def firsts(x: Column) -> Column:
+        return F.filter(x, lambda v, i: (i == 0) | (_hash(v) != _hash(F.get(x, i - 1))))
+
+    def steps(m: Column) -> Column:
+        return F.sort_array(F.filter(F.transform(m, lambda x, i: _step(x, F.get(m, i + 1))), lambda d: d.isNotNull()))
+
+    def commonest(d: Column) -> Column:
+        """The middle of the largest group of similar offsets."""
+        def group(i: Column) -> Column:
+            return F.floor(F.get(d, i) / slack)
+
+        def largest(starts: Column) -> Column:
+            def measure(s: Column, j: Column) -> Column:
+                n = F.coalesce(F.get(starts, j + 1), F.size(d)) - s
+                middle = F.get(d, s + F.floor(n / 2).cast("int"))
+                return F.struct(n.alias("n"), (-F.abs(middle)).alias("near"), middle.alias("offset"))
+
+            return F.array_max(F.transform(starts, measure))["offset"]
+
+        places = F.transform(d, lambda x, i: i)
+        return _let(F.filter(places, lambda i: (i == 0) | (group(i) != group(i - 1))), largest)
+
+    def found(m: Column) -> Column:
+        def has_partner(x: Column, i: Column) -> Column:
+            near = [F.coalesce(F.abs(_step(x, F.get(m, i + k))) <= slack, F.lit(False)) for k in (-1, 1)]
+            return (x.bitwiseAND(F.lit(1).cast("long")) == 0) & (near[0] | near[1])
+
+        return F.size(F.filter(m, has_partner))
 
-    return _let(F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT), share)
+    # The first of each hash in both texts give the offset; then all anchors count.
+    offset = _let(_let(_merge(firsts(short), firsts(long), F.lit(0)), steps), commonest)
+    matched = _let(offset, lambda o: F.when(o.isNull(), 0).otherwise(_let(_merge(short, long, o), found)))
+    return F.when(F.size(short) == 0, 0.0).otherwise(matched / F.size(short))
