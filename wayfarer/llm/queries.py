@@ -3,9 +3,12 @@ applies one operator and returns a row for each document."""
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.llm.alignment import align_tokenizers
 from wayfarer.llm.decontaminate import find_leaks
 from wayfarer.llm.kd_shards import category, magnitude, shard_documents
 from wayfarer.llm.language_id import identify_language, sample_labelled_text
@@ -14,8 +17,12 @@ from wayfarer.llm.repeats import remove_repeated_bytes, remove_repeated_words
 from wayfarer.llm.secret_scan import SURE, find_secrets, spell_spans
 from wayfarer.llm.simhash import near_duplicates
 from wayfarer.llm.token_files import byte_bpe, read_token_files, write_token_files
+from wayfarer.llm.warc import payload_chunks, read_archives, write_archives
 from wayfarer.session import run_dir
 
+# DuckDB SQL that returns the same rows as `archived_pages`.
+ARCHIVED_PAGES_SQL = resources.files(__package__).joinpath("archived_pages.sql").read_text(encoding="utf-8")
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
@@ -88,3 +95,17 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Remove strings of 400 bytes that occur more than once in the corpus."""
     return remove_repeated_bytes(_documents(spark, folder)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages and list what the archives hold, as read back from them."""
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
+    chunks = read_archives(write_archives(payload_chunks(pages), run_dir(spark, "archives")))
+    return chunks.where("is_last").select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of a byte-level and a SentencePiece tokenizer in each document."""
+    return align_tokenizers(_documents(spark, folder), model_path(name="byte_bpe_50k.json"), model_path())
