@@ -26,7 +26,7 @@ from pyspark.sql.types import _parse_datatype_string
 
 from wayfarer.session import run_dir
 
-PACK_BYTES = 4 << 20
+PACK_BYTES = 2 << 20
 PACK_TEXTS = 1 << 16
 
 # How a byte-level BPE tokenizer splits text before it merges.
