@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import extracts as ex
 from ..operators import gazetteer as gz
 from ..operators import nodes as nd
 from ..operators import places as pl
@@ -21,6 +22,7 @@ from ..operators import ratings as rt
 from ..operators import routes as ro
 from ..operators import search as se
 from ..session import run_dir
+from ..sources import osm_xml
 from ..sources import place_lines as lines_src
 from ..sources.tables import (append_new_places, read_current, read_if_exists, read_places, read_table,
                               replace_table, write_sorted)
@@ -171,9 +173,11 @@ def flatten_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_place_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One 8-field line per current named node, written as gzip text."""
+    """One 8-field line per current named node, written as gzip text.  The lines are
+    made once, into a stored table that the text files are written from."""
     out = out_dir or run_dir(spark, "extract")
-    lines = nd.extract_place_lines(_nodes(spark, data_dir))
+    nd.extract_place_lines(_nodes(spark, data_dir)).write.parquet(f"{out}/table")
+    lines = spark.read.parquet(f"{out}/table")
     lines_src.write_place_lines(lines, f"{out}/lines")
     return lines
 
@@ -182,12 +186,12 @@ def build_node_documents(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store node documents as a table sorted by (geo_20km, id) and as JSON
     lines; return the table read back."""
     out = out_dir or run_dir(spark, "node_docs")
-    docs = nd.node_documents(_nodes(spark, data_dir))
-    stored = docs.withColumn("obj", F.parse_json("doc")).drop("doc")
-    write_sorted(stored, f"{out}/table", ["geo_20km", "id"])
-    docs.select("doc").write.mode("errorifexists").option("compression", "gzip").text(f"{out}/json")
-    back = spark.read.parquet(f"{out}/table")
-    return back.select("id", "geo_20km", "ts", "lat", "lon", F.to_json("obj").alias("doc"))
+    docs = nd.node_documents(_nodes(spark, data_dir)).withColumn("obj", F.parse_json("doc")).drop("doc")
+    write_sorted(docs, f"{out}/table", ["geo_20km", "id"])
+    stored = spark.read.parquet(f"{out}/table").select(
+        "id", "geo_20km", "ts", "lat", "lon", F.to_json("obj").alias("doc"))
+    stored.select("doc").write.mode("errorifexists").option("compression", "gzip").text(f"{out}/json")
+    return stored
 
 
 def apply_node_update(spark: SparkSession, nodes: DataFrame, update: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -205,6 +209,17 @@ def apply_node_update(spark: SparkSession, nodes: DataFrame, update: DataFrame,
     return nd.place_changes(before, read_current(spark, table))
 
 
+def clip_extract(spark: SparkSession, path: str, box=nd.EUROPE_BOX, out_dir: str | None = None) -> DataFrame:
+    """Cut a box out of the XML extract at `path`, a file or a folder of files, and write
+    it as a new, compressed extract.  Returns the new extract's elements."""
+    out = out_dir or run_dir(spark, "clip_extract")
+    osm_xml.read_osm_elements(spark, path).write.parquet(f"{out}/elements")
+    clipped = ex.clip_elements(spark.read.parquet(f"{out}/elements"), *box)
+    osm_xml.write_osm_elements(clipped, f"{out}/extract")
+    return osm_xml.read_osm_elements(spark, f"{out}/extract/*").select(
+        "kind", "id", "version", F.size("refs").alias("n_refs"), "tags")
+
+
 # ---- gazetteer ---------------------------------------------------------
 
 def read_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
