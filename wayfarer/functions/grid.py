@@ -14,6 +14,8 @@ Instead, both sides get integer cell keys and meet in an equi-join:
   always shares a key with one of the probe's cells, and a (probe, place)
   pair meets exactly once.
 
+The band height can be a column, where searches of one join differ in size.
+
 A probe is covered by at most 3 bands and, per band, by at most about 5
 cells, at every latitude.
 """
@@ -36,17 +38,17 @@ def band_height(radius_m: float) -> float:
     return max(radius_m * _BOX_SLACK / METRES_PER_DEG_LAT_MIN, 1e-5)
 
 
-def _n_bands(h: float) -> int:
-    return int(math.ceil(180.0 / h))
+def _n_bands(h: float | Column) -> Column:
+    return F.ceil(180.0 / h) if isinstance(h, Column) else F.lit(int(math.ceil(180.0 / h)))
 
 
-def band_of(lat, h: float) -> Column:
+def band_of(lat, h: float | Column) -> Column:
     lat = F.col(lat) if isinstance(lat, str) else lat
     return F.least(F.greatest(F.floor((lat + F.lit(90.0)) / F.lit(h)), F.lit(0)),
-                   F.lit(_n_bands(h) - 1)).cast("int")
+                   _n_bands(h) - 1).cast("int")
 
 
-def cells_in_band(band: Column, h: float) -> Column:
+def cells_in_band(band: Column, h: float | Column) -> Column:
     """Number of longitude cells of a band (at least 1)."""
     south = band.cast("double") * F.lit(h) - F.lit(90.0)
     north = south + F.lit(h)
@@ -59,7 +61,7 @@ def _key(band: Column, col: Column) -> Column:
     return band.cast("long") * F.lit(1 << 32) + col.cast("long")
 
 
-def cell_of(lat, lon, h: float) -> Column:
+def cell_of(lat, lon, h: float | Column) -> Column:
     """The cell key of a point: band * 2^32 + column, one long."""
     lat = F.col(lat) if isinstance(lat, str) else lat
     lon = F.col(lon) if isinstance(lon, str) else lon
@@ -69,7 +71,7 @@ def cell_of(lat, lon, h: float) -> Column:
     return _key(band, col)
 
 
-def search_box(lat, radius_m: float) -> tuple[Column, Column]:
+def search_box(lat, radius_m: float | Column) -> tuple[Column, Column]:
     """(dlat, dlon) in degrees bounding every point within `radius_m` of a
     point at latitude `lat`.  dlon is 360 when the box reaches a pole."""
     lat = F.col(lat) if isinstance(lat, str) else lat
@@ -80,7 +82,7 @@ def search_box(lat, radius_m: float) -> tuple[Column, Column]:
     return dlat, F.least(dlon, F.lit(360.0))
 
 
-def covering_cells(lat, lon, radius_m: float, h: float) -> Column:
+def covering_cells(lat, lon, radius_m: float | Column, h: float | Column) -> Column:
     """Array of cell keys covering a search circle.
 
     Every point within `radius_m` metres of (lat, lon) lies in one of the

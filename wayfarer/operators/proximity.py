@@ -13,6 +13,9 @@ search here is one join for a whole table of probes:
 4. the distance filter and, for nearest searches, a per-probe top-k
    (`row_number` over a window, planned as a group limit) finish the job.
 
+Nearest searches first find out how far each probe has to look (`with_reach`), so
+their cost stays level where places are dense.
+
 No pair of probe and place is formed unless the place lies in a cell that
 the probe's circle touches, and adaptive execution splits a cell that holds
 a large share of the rows.
@@ -20,11 +23,13 @@ a large share of the rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geodesic import add_distance
-from ..functions.geohash import geohash, neighbour_cells
+from ..functions.geohash import geohash, lat_bits, lon_bits, neighbour_cells
 from ..functions.grid import band_height, cell_of, covering_cells, lon_gap, search_box
 from ..functions.text import shortest_decimal
 from ..session import size_at_most
@@ -75,18 +80,102 @@ def top_k(pairs: DataFrame, probe_key, order, k: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+# Cells in which places are counted are halved this often, down to a few metres.
+COUNT_LEVELS = 10
+# No degree of latitude, and none of longitude at the equator, is longer.
+_METRES_PER_DEG_MAX = 111_700.0
+
+
+# A search looks for a smaller reach if one of the largest of these cells holds so many
+# times the places that are wanted.
+CROWDED = 20
+
+
+def _count_cells(lat: str, lon: str, radius_m: float) -> Column:
+    """The cells of a point, coarse to fine, in which places are counted: level and cell.
+    The first is about half a radius high."""
+    first = max(1, math.ceil(math.log2(180 * _METRES_PER_DEG_MAX / radius_m)) + 1)
+    return F.array(*[F.struct(F.lit(level).alias("level"), (
+        F.shiftleft(F.shiftright(lon_bits(lon), 30 - level), 30) + F.shiftright(lat_bits(lat), 30 - level)).alias("cell"))
+        for level in range(min(first, 29), min(first + COUNT_LEVELS, 30))])
+
+
+def _farthest_corner(lat: str, lon: str, level: str) -> Column:
+    """An upper bound of the distance in metres from a point to any other in its cell."""
+    def reach(value: Column, span: float) -> Column:
+        share = value / (span / F.pow(F.lit(2.0), F.col(level)))
+        within = share - F.floor(share)
+        return F.greatest(within, 1 - within) * span / F.pow(F.lit(2.0), F.col(level))
+
+    dlat, dlon = reach(F.col(lat) + 90, 180.0), reach(F.col(lon) + 180, 360.0)
+    widest = F.cos(F.radians(F.greatest(F.abs(lat) - dlat, F.lit(0.0))))
+    return F.sqrt(dlat * dlat + F.pow(dlon * widest, 2)) * _METRES_PER_DEG_MAX
+
+
+def is_crowded(cands: DataFrame, k: int, radius_m: float, keys: tuple[tuple[str, str], ...]) -> bool:
+    """Whether any search has far more than k candidates close by."""
+    cell = F.element_at(_count_cells("lat", "lon", radius_m), 1)["cell"]
+    counts = cands.groupBy(*[c for _, c in keys], cell).agg(F.count(F.lit(1)).alias("_n"))
+    return bool(counts.agg(F.max("_n") > CROWDED * k).first()[0])
+
+
+def with_reach(probes: DataFrame, cands: DataFrame, probe_key: str, k: int, radius_m: float,
+               keys: tuple[tuple[str, str], ...]) -> DataFrame:
+    """Add `reach`: a distance, at most radius_m, within which each probe surely finds its k
+    nearest candidates, if it has as many within radius_m.
+
+    Candidates are counted in cells of many sizes.  The smallest cell around a probe that
+    holds k of them bounds the search, so a search in a dense city covers a few streets.
+    """
+    names = [f"_k{i}" for i in range(len(keys))]
+    finest = F.element_at(_count_cells("lat", "lon", radius_m), -1)["cell"]
+    # Counted in the finest cells first, then summed up for the coarser ones.
+    counts = cands.groupBy(*[F.col(c).alias(n) for n, (_, c) in zip(names, keys)], finest.alias("finest")).agg(
+        F.count(F.lit(1)).alias("n"), F.first("lat").alias("lat"), F.first("lon").alias("lon"))
+    full = (counts.select(*names, "n", F.inline(_count_cells("lat", "lon", radius_m)))
+            .groupBy(*names, "level", "cell").agg(F.sum("n").alias("n")).where(F.col("n") >= k).drop("n"))
+    asked = probes.select(probe_key, *[F.col(c).alias(n) for n, (c, _) in zip(names, keys)], F.inline(_count_cells("p_lat", "p_lon", radius_m)))
+    best = asked.join(full, [*names, "level", "cell"]).groupBy(probe_key).agg(F.max("level").alias("_level"))
+    # Distances are ranked in whole centimetres, so those that tie can be a little longer.
+    reach = _farthest_corner("p_lat", "p_lon", "_level") * 1.001 + 0.02
+    return probes.join(best, probe_key, "left").withColumn(
+        "reach", F.least(F.coalesce(reach, F.lit(radius_m)), F.lit(radius_m))).drop("_level")
+
+
+def pairs_in_reach(probes: DataFrame, places: DataFrame, radius_m: float, keys: tuple[tuple[str, str], ...]) -> DataFrame:
+    """Pairs of a probe and a place that may lie within the probe's `reach`.
+
+    Probes are dealt into classes whose reaches halve, each with a grid of its own."""
+    sized = probes.withColumn("_h", F.lit(band_height(radius_m)) / F.pow(F.lit(2.0), F.floor(F.log2(radius_m / F.col("reach"))))).checkpoint()
+    # At most one value for each halving of the radius.
+    heights = [r[0] for r in sized.select("_h").distinct().collect()] or [band_height(radius_m)]
+    p = sized.withColumn("_cell", F.explode(covering_cells("p_lat", "p_lon", F.col("reach"), F.col("_h"))))
+    q = places.select("*", F.explode(F.array(*map(F.lit, heights))).alias("_h"))
+    q = q.withColumn("_cell", cell_of("lat", "lon", F.col("_h")))
+    joined = p.join(q, [p["_h"] == q["_h"], p["_cell"] == q["_cell"], *[p[a] == q[b] for a, b in keys]]).drop("_h", "_cell")
+    dlat, dlon = search_box("p_lat", F.col("reach"))
+    return joined.where((F.abs(F.col("p_lat") - F.col("lat")) <= dlat) & (lon_gap("p_lon", "lon") <= dlon))
+
+
 def nearest_k(probes: DataFrame, cands: DataFrame, probe_key: str, k: int, radius_m: float,
               keys: tuple[tuple[str, str], ...], order, rounded_below: bool) -> DataFrame:
     """The k nearest candidates of every probe, ranked by `order` (which
     starts with the distance rounded to centimetres, `dist_m`).
 
+    Candidates are counted before they are measured, so they are stored once.
     rounded_below=False keeps candidates whose unrounded distance is at most
     `radius_m`; True keeps those whose rounded distance is below it.
     """
     # A rounded distance below the radius means an unrounded one below it
     # plus half a centimetre.
-    reach = radius_m + 0.005 if rounded_below else radius_m
-    pairs = distance_join(probes, cands, reach, keys=keys).withColumn("dist_m", F.round("dist_m", 2))
+    limit = radius_m + 0.005 if rounded_below else radius_m
+    cands = cands.checkpoint()
+    if is_crowded(cands, k, limit, keys):
+        near = pairs_in_reach(with_reach(probes, cands, probe_key, k, limit, keys), cands, limit, keys)
+        pairs = add_distance(near, "p_lat", "p_lon", "lat", "lon").where(F.col("dist_m") <= limit)
+    else:
+        pairs = distance_join(probes, cands, limit, keys=keys)
+    pairs = pairs.withColumn("dist_m", F.round("dist_m", 2))
     if rounded_below:
         pairs = pairs.where(F.col("dist_m") < F.lit(radius_m))
     return top_k(pairs, probe_key, order, k)

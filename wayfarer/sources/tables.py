@@ -104,38 +104,39 @@ def append_new_places(places: DataFrame, path: str) -> None:
     _write_sorted_by_range(rows.select(*cols), PLACE_KEY, path, "append", partition_by="geohash2")
 
 
-def upsert_places(rows: DataFrame, path: str, version: int) -> None:
-    """Merge rows into the stored places as one version; the latest edit of a key wins.
-
-    `rows` has one row per key, with the number of its line (line_id) to settle equal
-    edit times.  Only the 2-character cells that it touches are written, each as a new
-    version of that cell, so readers of the former one are not disturbed.  Running a
-    version again gives the same table.  One writer at a time is assumed.
+def write_places_version(rows: DataFrame, path: str, version: int, merge: bool = False) -> None:
+    """Add rows to a table of places in which the latest edit of a key wins.
+
+    `rows` has one row per key, with the number of its line (line_id) to settle equal edit
+    times.  They are stored as one version, beside the earlier ones, so the cost follows the
+    new rows and not the table.  Running a version again gives the same table.  With `merge`,
+    all versions so far are merged into one, sorted by key, from which readers then start.
+    Earlier files stay.  One writer at a time is assumed.
     """
     spark = rows.sparkSession
-    new = rows.withColumn("geohash2", F.substring("geohash4", 1, 2))
-    stored = read_if_exists(spark, path, f"{PLACES_SCHEMA}, line_id bigint")
-    if stored is not None:
-        stored = _newest_cells(stored.where(F.col("v").cast("long") < version)).alias("stored")
-        touched = new.select(F.col("geohash2").alias("cell")).distinct()
-        stored = stored.join(touched, F.coalesce("geohash2", F.lit("")) == F.col("cell"), "left_semi")
-        new = latest_per_key(stored.unionByName(new))
-    (new.withColumn("v", F.lit(version)).repartition("geohash2").sortWithinPartitions("geohash2", *PLACE_KEY)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("geohash2", "v").parquet(path))
-
-
-def _newest_cells(places: DataFrame) -> DataFrame:
-    """The newest version of each 2-character cell, found from folder names alone."""
-    newest = places.groupBy(F.col("geohash2").alias("cell")).agg(F.max(F.col("v").cast("long")).alias("newest"))
-    # At most 32 * 32 cells, so the broadcast is small at any size.
-    return places.join(F.broadcast(newest), F.col("geohash2").eqNullSafe(F.col("cell")) &
-                       (F.col("v").cast("long") == F.col("newest")), "left_semi").drop("v")
+    (rows.withColumn("v", F.lit(version)).sortWithinPartitions(*PLACE_KEY)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(f"{path}/versions"))
+    if merge:
+        merged = f"{path}/merged/{version}-{uuid.uuid4().hex[:8]}"
+        write_sorted(read_places_versions(spark, path), merged, PLACE_KEY)
+        # Readers learn of the merged files only when they are complete.
+        spark.createDataFrame([(version, merged)], "version bigint, path string").coalesce(1).write.mode("append").parquet(f"{path}/merges")
+
+
+def read_places_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The places that `write_places_version` stored: the latest edit of each key."""
+    schema = f"{PLACES_SCHEMA.removeprefix('geohash2 string, ')}, line_id bigint"
+    rows = spark.read.schema(f"{schema}, v bigint").parquet(f"{path}/versions")
+    merges = read_if_exists(spark, f"{path}/merges")
+    if merges is not None:
+        last, merged = merges.agg(F.max("version"), F.max_by("path", "version")).first()
+        rows = rows.where(F.col("v") > last).drop("v").unionByName(spark.read.schema(schema).parquet(merged))
+    return latest_per_key(rows.drop("v"))
 
 
 def read_places(spark: SparkSession, path: str) -> DataFrame:
-    """The stored places table, appended or merged; geohash2 stays text."""
-    places = spark.read.schema(PLACES_SCHEMA).parquet(path)
-    return _newest_cells(places) if "v" in places.columns else places
+    """The stored places table; geohash2 stays text."""
+    return spark.read.schema(PLACES_SCHEMA).parquet(path)
 
 
 def write_sorted(df: DataFrame, path: str, sort_cols, mode: str = "errorifexists") -> None:
