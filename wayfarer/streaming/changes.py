@@ -1,10 +1,10 @@
 """Passing on what each arriving place line changes in the places table.
 
 Other systems follow the table from these changes instead of reading it again.  The stream
-keeps, for each key (geohash4, amenity, id), the edit time and a digest of its current row.
-A line changes the table if its key is new, or if it is at least as recent as the key's row
-and differs from it.  Lines of a key are judged one by one in the order of their numbers, so
-the changes do not depend on how lines are grouped into batches.
+keeps, for each key (geohash4, amenity, id), the edit time, line number and a digest of its
+current row.  A line changes the table if its key is new, or if it beats the key's row, by
+edit time and then line number, and differs from it.  Lines of a key are judged one by one in
+the order of their numbers, so the changes do not depend on how lines are grouped into batches.
 
 Each batch's changes are written under its batch id, which a retry replaces, and the state
 is saved with the batch, so a restart neither loses nor repeats a change.
@@ -31,17 +31,17 @@ class CurrentRow(StatefulProcessor):
     """Finds the lines of one key that change its row."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.row = handle.getValueState("row", "edited bigint, digest bigint")
+        self.row = handle.getValueState("row", "edited bigint, line_id bigint, digest bigint")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         lines = pd.concat(rows).sort_values("line_id")
         current = self.row.get() if self.row.exists() else None
         known, changes = current, []
-        for edited, digest in zip(lines["edited"].tolist(), lines["digest"].tolist()):
-            wins = current is None or edited >= current[0]
-            changes.append(None if not wins or current and digest == current[1] else "changed" if current else "added")
+        for row in zip(*(lines[c].tolist() for c in ("edited", "line_id", "digest"))):
+            wins = current is None or row[:2] > tuple(current[:2])
+            changes.append(None if not wins or current and row[2] == current[2] else "changed" if current else "added")
             if wins:
-                current = (edited, digest)
+                current = row
         if current != known:
             self.row.update(current)
         lines["change"] = changes
