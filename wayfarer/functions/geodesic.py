@@ -122,9 +122,11 @@ def add_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
 
 
 def add_arc_distance(df: DataFrame, lat: str, lon: str, lat1: str, lon1: str,
-                     lat2: str, lon2: str, out: str = "dist_m") -> DataFrame:
+                     lat2: str, lon2: str, out: str = "dist_m",
+                     foot: tuple[str, str] | None = None) -> DataFrame:
     """Add the distance in metres from a point to the great-circle arc
-    between two ends, ends included.
+    between two ends, ends included.  `foot` names columns for the latitude and
+    longitude of the closest point of the arc, if they are wanted.
 
     The closest point of the arc is found with unit vectors on the sphere
     and clamped to the nearer end when it falls outside the arc; the
@@ -184,7 +186,7 @@ def add_arc_distance(df: DataFrame, lat: str, lon: str, lat1: str, lon1: str,
     })
     d = add_distance(d, lat, lon, clat, clon, out=out)
     keep = [c for c in df.columns if c != out]
-    return d.select(*keep, out)
+    return d.select(*keep, *[F.col(c).alias(name) for c, name in zip((clat, clon), foot or ())], out)
 
 
 def deg_lat_span(radius_m: float) -> float:

@@ -133,25 +133,36 @@ def dominant_city(gazetteer: DataFrame, cell: str = "geohash5") -> DataFrame:
     return best.select(cell, F.col("_b.city").alias("city"), F.col("_b.n").alias("n_rows"), "n_total")
 
 
-def cell_words(gazetteer: DataFrame, cell: str, fields=("name", "city")) -> DataFrame:
-    """One row per word occurrence: (cell, word)."""
-    return gazetteer.select(cell, F.explode(_words(*fields)).alias("word"))
+def word_counts(gazetteer: DataFrame) -> DataFrame:
+    """How often each word occurs in the rows of a 7-character cell: geohash7, of_city
+    (a word of the city, not of the name), word and n.  The counts of larger cells are sums
+    of these, so the gazetteer is read once for cells of all sizes."""
+    def marked(column: str, of_city: bool):
+        return F.transform(_words(column), lambda w: F.struct(w.alias("word"), F.lit(of_city).alias("of_city")))
 
+    words = gazetteer.select("geohash7", F.inline(F.concat(marked("name", False), marked("city", True))))
+    return words.groupBy("geohash7", "of_city", "word").agg(F.count(F.lit(1)).alias("n"))
 
-def cell_terms(gazetteer: DataFrame, cell: str = "geohash7", fields=("name", "city")) -> DataFrame:
+
+def _cell_words(counts: DataFrame, precision: int, fields) -> DataFrame:
+    """The distinct words of each cell of `precision` characters, and how often they occur."""
+    kept = counts.where(F.col("of_city").isin([f == "city" for f in fields]))
+    return kept.groupBy(F.substring("geohash7", 1, precision).alias(f"geohash{precision}"), "word").agg(F.sum("n").alias("n"))
+
+
+def cell_terms(counts: DataFrame, precision: int = 7, fields=("name", "city")) -> DataFrame:
     """All distinct words of each cell, sorted and joined by one space."""
-    distinct = cell_words(gazetteer, cell, fields).distinct()
-    return distinct.groupBy(cell).agg(
+    return _cell_words(counts, precision, fields).groupBy(f"geohash{precision}").agg(
         F.array_join(F.array_sort(F.collect_list("word")), " ").alias("terms"))
 
 
-def top_cell_terms(gazetteer: DataFrame, cell: str = "geohash6", n: int = 4,
+def top_cell_terms(counts: DataFrame, precision: int = 6, n: int = 4,
                    fields=("name", "city")) -> DataFrame:
     """The n most frequent words of each cell (occurrences counted), by
     count descending then word, joined by one space."""
-    counts = cell_words(gazetteer, cell, fields).groupBy(cell, "word").agg(F.count(F.lit(1)).alias("n"))
+    cell = f"geohash{precision}"
     w = Window.partitionBy(cell).orderBy(F.col("n").desc(), F.col("word"))
-    top = counts.withColumn("r", F.row_number().over(w)).where(F.col("r") <= n)
+    top = _cell_words(counts, precision, fields).withColumn("r", F.row_number().over(w)).where(F.col("r") <= n)
     return top.groupBy(cell).agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("r", "word"))), lambda s: s["word"]), " ").alias("terms"))
 
@@ -172,17 +183,17 @@ def locality_terms(probes: DataFrame, gazetteer: DataFrame, key, variant: str =
     """Describe each probe in words: the first tier whose cell has gazetteer
     rows gives `terms`, and `tier` is that cell's precision; both NULL when
     no tier has rows.  One left join per tier against that tier's per-cell
-    table, which is far smaller than the probes."""
+    table, which is far smaller than the probes.  All tiers are summed up from
+    one table of word counts."""
     keys = [key] if isinstance(key, str) else list(key)
     tiers = LOCALITY_VARIANTS[variant]
     gh = geohash(lat, lon, 7)
     p = probes.select(*keys, *[F.substring(gh, 1, prec).alias(f"_c{prec}") for prec, _, _ in tiers])
+    counts = word_counts(gazetteer).checkpoint()
     terms_cols, tier_cols = [], []
     for i, (prec, fields, n) in enumerate(tiers):
-        cell = f"geohash{prec}"
-        table = (cell_terms(gazetteer, cell, fields) if n is None
-                 else top_cell_terms(gazetteer, cell, n, fields))
-        table = table.select(F.col(cell).alias(f"_c{prec}"), F.col("terms").alias(f"_t{i}"))
+        table = cell_terms(counts, prec, fields) if n is None else top_cell_terms(counts, prec, n, fields)
+        table = table.select(F.col(f"geohash{prec}").alias(f"_c{prec}"), F.col("terms").alias(f"_t{i}"))
         p = p.join(table, f"_c{prec}", "left")
         terms_cols.append(F.col(f"_t{i}"))
         tier_cols.append(F.when(F.col(f"_t{i}").isNotNull(), F.lit(prec)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import extracts as ex
 from ..operators import gazetteer as gz
 from ..operators import nodes as nd
+from ..operators import peaks
 from ..operators import places as pl
 from ..operators import proximity as px
 from ..operators import ratings as rt
@@ -124,9 +125,8 @@ def merge_places(spark: SparkSession, stored_lines: DataFrame, new_lines: DataFr
     `new_lines` into it: stored keys keep their row, new keys are appended.
     Returns the merged table with `origin` ('stored' or 'new') per key."""
     out = out_dir or run_dir(spark, "merge_places")
-    stored_rows, _ = pl.clean_place_lines(stored_lines)
-    new_rows, _ = pl.clean_place_lines(new_lines)
-    stored_rows, new_rows = stored_rows.drop("source_file"), new_rows.drop("source_file")
+    # Each line is parsed once.
+    stored_rows, new_rows = (pl.clean_place_lines(lines)[0].drop("source_file").checkpoint() for lines in (stored_lines, new_lines))
     merged = pl.dedupe_places(new_rows, stored_rows)
     append_new_places(pl.latest_per_key(stored_rows).select(*pl.PLACE_COLUMNS), f"{out}/places")
     append_new_places(merged.where(F.col("origin") == "new").select(*pl.PLACE_COLUMNS), f"{out}/places")
@@ -254,11 +254,11 @@ def dominant_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gz.cell_terms(_gazetteer(spark, data_dir), "geohash7")
+    return gz.cell_terms(gz.word_counts(_gazetteer(spark, data_dir)), 7)
 
 
 def top_cell_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gz.top_cell_terms(_gazetteer(spark, data_dir), "geohash6", 4)
+    return gz.top_cell_terms(gz.word_counts(_gazetteer(spark, data_dir)), 6, 4)
 
 
 def _locality(spark, data_dir, variant):
@@ -394,6 +394,11 @@ def pub_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return px.pub_areas(_places(spark, data_dir))
 
 
+def pub_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spots where pubs crowd together, whatever cells they lie in."""
+    return peaks.find_peaks(_places(spark, data_dir).where("amenity = 'pub'"))
+
+
 def search_stored_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer the visitors' searches by cell and amenity from stored tables:
     the token lists give the places, the places table their columns."""
@@ -474,6 +479,11 @@ def within_corridor(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.within_corridor(_places(spark, data_dir), read_table(spark, data_dir, "routes"))
 
 
+def route_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places along each route in walking order, with their ratings."""
+    return ro.route_guide(_stored_places(spark, data_dir), read_table(spark, data_dir, "routes"))
+
+
 def corridor_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     routes = read_table(spark, data_dir, "routes")
     return se.corridor_geojson(ro.within_corridor(_places(spark, data_dir), routes), routes)
