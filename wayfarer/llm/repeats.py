@@ -6,6 +6,7 @@ equal if they lie in stretches of one name.  Names come from one of two methods:
 * Words: fixed blocks.  Documents are cut side by side into blocks of half a window,
   and these are the index.  Every run of that length, at every place, is looked up in
   it, many in one row.  A window has a whole block inside wherever it starts, so no repeat is missed.
+  Of the runs found in a window, the one with the smallest hash names it.
 * Bytes: a window is named by its rarest part, the smallest hash of the shorter runs
   inside it, at its leftmost place.  Neighbouring windows share that place.
 
@@ -97,10 +98,14 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 def stretches(hashes: Hashes, window: int) -> tuple[np.ndarray, ...]:
     """Name, content hash, first and last window, and named place of each stretch."""
     part = max(1, window // 5)
-    if hashes.n < window:
+    at = np.arange(hashes.n - part + 1 if hashes.n >= window else 0)
+    return _named_by_lowest(hashes, window, part, hashes.of(at, at + part))
+
+
+def _named_by_lowest(hashes: Hashes, window: int, part: int, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Stretches of windows that share the smallest value of a run of `part` symbols."""
+    if not len(values):
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
-    at = np.arange(hashes.n - part + 1)
-    values = hashes.of(at, at + part)
     low = _lowest(values, window - part + 1)
     first = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
     last = np.concatenate([first[1:], [len(low)]]) - 1
@@ -128,6 +133,7 @@ def blocks(hashes: Hashes, window: int, size: int, first: np.ndarray, last: np.n
     return stretch, name, hashes.of(begin, stop + window) + _mixed(extent), begin, stop
 
 
+_UNWANTED = np.uint64((1 << 64) - 1)
 _STRETCH = "key bigint, low bigint, name bigint, content bigint, first int, last int, place int"
 _BUCKET_CHARS = 1 << 26  # text whose runs share a bucket of the index; a bucket has to fit in a task
 
@@ -224,10 +230,10 @@ def _by_fixed_blocks(docs: DataFrame, symbols: Callable, window: int, stored: Ca
         wanted, found = np.sort(np.concatenate([np.zeros(0, np.uint64), *wanted])), []
         for text in texts["text"].to_pylist():
             hashes, names = runs(text)
-            place = np.flatnonzero(_among(short(names), wanted))
-            first, last = np.maximum(place + size - window, 0), np.minimum(place, hashes.n - window)
-            content = hashes.of(first, last + window) + _mixed(((place - first) * window + last - first).astype(np.uint64))
-            found.append((names[place], content, first, last, place))
+            # Whether a run is wanted depends on its name alone.  So equal windows hold the
+            # same wanted runs, and the smallest name among these names both of them.
+            stretch = _named_by_lowest(hashes, window, size, np.where(_among(short(names), wanted), names, _UNWANTED))
+            found.append(tuple(x[stretch[0] != _UNWANTED] for x in stretch))
         return pa.Table.from_batches([_stretch_rows(found, *(texts[c].combine_chunks() for c in ("key", "id")))])
 
     return stored(packs.groupBy("pack").cogroup(hits.groupBy("pack")).applyInArrow(cut, _STRETCH), "all")
