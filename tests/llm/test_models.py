@@ -128,3 +128,16 @@ def test_token_files_return_what_was_written(spark):
     with TokenFile(files.first().path) as f:
         assert (f.tokens(3, 9) == f.tokens(0, f.n_tokens)[3:9]).all()
     assert read_token_files(write_token_files(odd_rows(spark, ODD).limit(0), run_dir(spark, "none"), encode)).count() == 0
+
+
+def test_cached_words_equal_the_tokenizer_on_random_texts():
+    """Words that share pieces, all kinds of white space, and characters of many scripts."""
+    from tokenizers import Tokenizer
+
+    pick = random.Random(11)
+    letters = "ab é,.'s!?1½٣ß  \u0085\x1c\t\n日ก́ _-" + "".join(chr(pick.randint(32, 0xD7FF)) for _ in range(60))
+    texts = random_texts(letters, 3000) + random_texts("word, 'll don't", 500)
+    encode = WordCachingEncoder(path := model_path(name="byte_bpe_50k.json"))
+    encode.CACHED_WORDS = encode.CACHED_PIECES = 1000  # forgotten again and again
+    got = [ids.tolist() for at in range(0, len(texts), 100) for ids in encode(texts[at:at + 100])]
+    assert got == [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]

@@ -24,6 +24,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -34,6 +35,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wayfarer.llm.alignment import SPLIT
+
 BLOCK = 1024
 PACKED_SHARE = 0.9  # of a block's values fit the packed width
 MAGIC = b"PFORIDS1"
@@ -184,59 +187,58 @@ class WordCachingEncoder:
 
     A space before a visible character always starts a new piece of such a
     tokenizer, so texts are encoded word by word.  A text with other white
-    space around its spaces is encoded whole.
+    space around its spaces is encoded whole.  New words are cut where the
+    tokenizer cuts them, so that `word,` and `word` share the ids of ` word`.
     """
 
-    CACHED_WORDS = 500_000
+    CACHED_WORDS = 1_000_000
+    CACHED_PIECES = 1_500_000
 
     def __init__(self, tokenizer_file: str):
+        import regex
         from tokenizers import Tokenizer
 
+        # White space as Unicode has it, which is what the tokenizer goes by.
+        self.findall = regex.compile(SPLIT.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
+        # Ids as they are written: 32 bits each.
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = False
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
 
-    def _forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _cut(self, word: str) -> list[str]:
+        """The pieces of a word after a space.  Most are letters, or these and a sign."""
+        if word.isalpha():
+            return [" " + word]
+        if word[-1] in ".,;:!?" and word[:-1].isalpha():
+            return [" " + word[:-1], word[-1]]
+        return self.findall(" " + word)
 
     def _learn(self, words: list[str]) -> None:
-        ids = self._encode([" " + w for w in words])
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, sizes.sum())])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        if len(self.pieces) > self.CACHED_PIECES:
+            self.pieces = {}
+        cut = list(map(self._cut, words))
+        new = list(set(chain.from_iterable(cut)).difference(self.pieces))
+        self.pieces.update(zip(new, self._encode(new)))
+        ids = self.pieces.__getitem__
+        self.words.update(zip(words, [ids(p[0]) if len(p) == 1 else b"".join(map(ids, p)) for p in cut]))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.number) > self.CACHED_WORDS:
-            self._forget()
+        if len(self.words) > self.CACHED_WORDS:
+            self.words = {}
         split = [t.split(" ") for t in texts]
-        new = {w for words in split for w in words[1:]}.difference(self.number)
-        spaced = {w for w in new if not w or not w[0].isprintable() or w[0].isspace()}
-        whole = [any(s in t for s in self.special) for t in texts]
-        if spaced:
-            whole = [x or not spaced.isdisjoint(words[1:]) for x, words in zip(whole, split)]
-        if new := sorted(new - spaced):
-            self._learn(new)
+        new = set(chain.from_iterable(split)).difference(self.words)
+        spaced = {w for w in new if not w[:1].isalnum() and (not w or not w[0].isprintable() or w[0].isspace())}
+        self._learn(list(new - spaced))
+        whole = [any(s in t for s in self.special) or not spaced.isdisjoint(words[1:]) for t, words in zip(texts, split)]
         first = self._encode([t if w else words[0] for t, w, words in zip(texts, whole, split)])
-        out = []
-        for words, all_in_first, head in zip(split, whole, first):
-            head = np.array(head, np.uint32)
-            if all_in_first or len(words) == 1:
-                out.append(head)
-                continue
-            n = np.fromiter(map(self.number.__getitem__, words[1:]), np.int64, len(words) - 1)
-            begin = self.ends[n]
-            sizes = self.ends[n + 1] - begin
-            total = np.cumsum(sizes)
-            rest = self.ids[np.arange(total[-1]) + np.repeat(begin - total + sizes, sizes)]
-            out.append(np.concatenate([head, rest]))
-        return out
+        ids = self.words.__getitem__
+        return [np.frombuffer(head if w else head + b"".join(map(ids, words[1:])), np.uint32)
+                for words, w, head in zip(split, whole, first)]
 
 
 @lru_cache(maxsize=1)
