@@ -2,11 +2,12 @@
 
 A fingerprint has 64 bits, in a ring of four segments.  If two fingerprints
 differ in at most three bits, some segment starts a chain in which one segment
-has no difference, two have at most one, three at most two.  So fingerprints
-meet only where a whole segment is equal, and a pair is dropped as soon as its
-chain exceeds the budget; the few that are left get the full bit count.
+has no difference, two have at most one, three at most two.  One difference leaves
+a half of the second segment equal.  So fingerprints meet only where a whole segment
+and a half of the next are equal, and a pair is dropped as soon as its chain exceeds
+the budget; the few that are left get the full bit count.
 
-Fingerprints that share a segment are compared in blocks of bounded size,
+Fingerprints that share these bits are compared in blocks of bounded size,
 however many there are.  A block reports the links that connect its members, not
 every pair of them.
 """
@@ -71,15 +72,17 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     if not 0 <= max_bits < SEGMENTS:
         raise ValueError(f"max_bits has to be 0 to {SEGMENTS - 1}")
     name = prints.columns[0]
-    # Rotated so that the segment that has to be equal comes first.
+    # Rotated so that the segment that has to be equal comes first.  The key adds either
+    # half of the next segment, and tells which.
     turned = prints.select(F.explode(F.array(*[F.struct(
         F.lit(i).alias("turn"), F.expr(_rotated(name, i * SEGMENT_BITS)).alias("f")) for i in range(SEGMENTS)])).alias("x"))
-    keyed = turned.select("x.turn", "x.f", (F.shiftrightunsigned("x.f", 48) * SEGMENTS + F.col("x.turn")).alias("key"))
-    # At most SEGMENTS * 2 ** SEGMENT_BITS keys, whatever the input size.
+    first, halves = F.shiftrightunsigned("x.f", 48), [F.shiftrightunsigned("x.f", bits).bitwiseAND(F.lit(0xFF)) for bits in (40, 32)]
+    keyed = turned.select("x.turn", "x.f", F.explode(F.array(*[
+        ((first * 256 + half) * SEGMENTS + F.col("x.turn")) * 2 + i for i, half in enumerate(halves)])).alias("key"))
     blocks = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
         "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("f"), F.col("blocks")).cast("int")
-    placed = keyed.join(F.broadcast(blocks), "key").withColumn("own", own).select(
+    placed = keyed.join(blocks, "key").withColumn("own", own).select(
         "key", "turn", "f", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "own")
     cells = placed.select(
         F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "turn", "f")
