@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wayfarer.llm import pieces
 from wayfarer.llm.language_id import CrossParser, identify_language, sample_labelled_text
 from wayfarer.llm.pieces import encode_pieces, model_path
 from wayfarer.llm.queries import document_languages
@@ -98,6 +99,20 @@ def test_pieces_equal_sentencepiece(spark):
         assert (r.ids, r.decoded) == (ids, model.decode(ids)), repr(texts[r.doc_id])
 
 
+@pytest.mark.parametrize("queued", [2, 2000])
+def test_pieces_of_text_without_spaces(monkeypatch, queued):
+    """Words on both sides of the length from which pairs are queued."""
+    import sentencepiece
+
+    monkeypatch.setattr(pieces, "_LONG", queued)
+    library = sentencepiece.SentencePieceProcessor(model_file=model_path())
+    pick = random.Random(6)
+    texts = ["".join(pick.choices(letters, k=n)) for letters in ("abcdefghinorstu", "aaab", "ab日é-\n0", "thein")
+             for n in (1, 2, 3, 50, 1998, 1999, 2000, 2001, 6000)]
+    texts += ["".join(pick.choices("etaoinshrdlu", k=300_000))]
+    assert [x.tolist() for x in pieces.PieceCodec(model_path()).encode(texts)] == library.encode(texts, add_bos=True, add_eos=True)
+
+
 @pytest.mark.parametrize("high", [1, 2, 50_000, 2 ** 32 - 1])
 def test_packed_blocks_round_trip(high):
     for n in (0, 1, 1024, 3000):

@@ -2,9 +2,11 @@
 
 The model file gives the pieces and their scores; the merging itself works on
 flat numpy arrays.  Every distinct word of a batch lies in one symbol array.
-A round finds the best-ranked mergeable pair of each word, merges it, starting
-from the left, in all words at once, and compacts the array.  Rounds go on
-until no pair is left.
+Words are cut where no piece holds the letters on both sides, as no merge can cross
+such a place.  A round finds the best-ranked mergeable pair of each part, merges it,
+starting from the left, in all parts at once, and compacts the array.  Rounds go on
+until no pair is left.  A part of hundreds of letters, as in encoded data, would need
+a round for nearly every pair; its pairs wait in a queue instead.
 
 Words are independent because no piece of a supported model continues past a
 space, which `PieceModel` checks.  Ids and decoded text equal those of the
@@ -16,7 +18,8 @@ from __future__ import annotations
 import codecs
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,7 @@ from pyspark.sql import types as T
 SPACE = "▁"  # how pieces write a space
 _NONE = np.iinfo(np.int64).max
 _CACHED_WORDS = 400_000
+_LONG = 100  # letters of a part whose pairs are queued
 
 # Bytes that are no UTF-8 decode to one replacement character each.
 codecs.register_error("replace_each", lambda e: ("\ufffd" * (e.end - e.start), e.end))
@@ -87,6 +91,42 @@ class PieceModel:
         self.alone = np.zeros(self.size, bool)
         for part in (left, right):
             self.alone[part[rank[into] <= rank[part]]] = True
+        # Neighbouring letters in any piece.
+        inside = {x for p in self.id_of for x in zip(p, p[1:])}
+        self.spanned = np.array(sorted(self.id_of[a] * self.size + self.id_of[b] for a, b in inside
+                                       if a in self.id_of and b in self.id_of), np.int64)
+
+    @cached_property
+    def joins(self) -> dict[int, tuple[int, int]]:
+        """Rank and result of each pair that can be joined."""
+        return dict(zip(self.pair.tolist(), zip(self.pair_rank.tolist(), self.into.tolist())))
+
+    def _merge_queued(self, letters: np.ndarray) -> list[int]:
+        """Merge the pairs of one long part by rank, then from the left."""
+        rank, _ = self.find(letters[:-1], letters[1:])
+        at = np.flatnonzero(rank != _NONE)
+        queue = (rank[at] << 32 | at).tolist()
+        heapify(queue)
+        n, symbol = len(letters), letters.tolist()
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+
+        find, size = self.joins.get, self.size
+        while queue:
+            pair = heappop(queue)
+            i = pair & 0xFFFFFFFF
+            left, gone = symbol[i], after[i]
+            if left < 0 or gone == n or not (hit := find(left * size + symbol[gone])) or hit[0] != pair >> 32:
+                continue  # one of the two has been merged since
+            new, end = symbol[i], after[i] = hit[1], after[gone]
+            symbol[gone] = -1
+            if end < n:
+                before[end] = i
+                if hit := find(new * size + symbol[end]):
+                    heappush(queue, hit[0] << 32 | i)
+            start = before[i]
+            if start >= 0 and (hit := find(symbol[start] * size + new)):
+                heappush(queue, hit[0] << 32 | start)
+        return [x for x in symbol if x >= 0]
 
     def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and result of joining each left symbol with the right one."""
@@ -104,8 +144,20 @@ class PieceModel:
         # Letters without a piece get negative symbols, which never merge.
         known = np.array([self.id_of.get(chr(c), -1 - int(c)) for c in letters], np.int64)
         symbol = known[spot]
-        word = np.repeat(np.arange(len(words)), sizes)
+        owner = np.repeat(np.arange(len(words)), sizes)
+        # Letters without a piece are cut off, so long parts have none.
+        key = symbol[:-1] * self.size + symbol[1:]
+        at = np.searchsorted(self.spanned, key).clip(max=len(self.spanned) - 1)
+        whole = (self.spanned[at] == key) & (symbol[:-1] >= 0) & (symbol[1:] >= 0) & (owner[1:] == owner[:-1])
+        first = np.flatnonzero(np.r_[True, ~whole])
+        owner, lengths = owner[first], np.diff(np.r_[first, len(symbol)])
+        word = np.repeat(np.arange(len(first)), lengths)
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        for part in np.flatnonzero(lengths > _LONG).tolist():
+            merged = self._merge_queued(symbol[first[part]:first[part] + lengths[part]])
+            done.append((np.full(len(merged), part), np.array(merged, np.int64)))
+        short = lengths[word] <= _LONG
+        symbol, word = symbol[short], word[short]
         while len(symbol):
             rank = np.full(len(symbol), _NONE)
             into = np.zeros(len(symbol), np.int64)
@@ -126,7 +178,7 @@ class PieceModel:
         word = np.concatenate([w for w, _ in done])
         symbol = np.concatenate([s for _, s in done])
         order = np.argsort(word, kind="stable")
-        return self._spell_unknown(symbol[order], word[order], len(words))
+        return self._spell_unknown(symbol[order], owner[word[order]], len(words))
 
     def _leftmost(self, match: np.ndarray, into: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The matches to merge now: every second one of those that overlap,
