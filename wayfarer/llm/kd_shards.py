@@ -5,6 +5,10 @@ it along the axis on which a part is widest, at the weighted median of the bytes
 until each leaf holds one shard's bytes.  A shard then has documents of similar
 length, language and source.
 
+Copies of a text share a shard.  Large groups of copies are dealt first, each into the
+emptiest shard; there are few of them, at most twenty for each shard.  The tree then fills
+the room that is left.
+
 Medians are found in a few counting passes.  A pass sums the bytes in a thousand
 bins for all parts at once, and the next one looks only into the bin that holds
 the median.  No rows move, and the driver sees a bounded number of sums.
@@ -12,6 +16,7 @@ the median.  No rows move, and the driver sees a bounded number of sums.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +25,8 @@ from pyspark.sql import functions as F
 from wayfarer.session import run_dir
 
 BINS = 1000
-WHOLE_GROUP = 0.05  # of a shard's bytes: heavier groups of equal texts are divided
+LARGE_GROUP = 0.05  # of a shard's bytes: heavier groups of equal texts are dealt first
+SALTS = 64  # tasks that share the rows of one text
 _TOLERANCE = 0.002  # of a shard's bytes: a bin this light is not looked into
 _UNIT = 1 << 30
 
@@ -30,7 +36,7 @@ class _Part:
     """A node of the tree: a run of shards, and its cut once that is known."""
 
     first: int
-    shards: int
+    room: list[float]  # bytes that each of its shards can still take
     axis: str = ""
     low: int = 0
     high: int = 0
@@ -39,6 +45,10 @@ class _Part:
     cut: int | None = None
     sides: tuple[_Part, _Part] | None = None
 
+    @property
+    def shards(self) -> int:
+        return len(self.room)
+
     @property
     def width(self) -> int:
         return -(-(self.high - self.low + 1) // BINS)
@@ -74,8 +84,8 @@ def shard_documents(docs: DataFrame, n_shards: int, axes: dict[str, Column], id_
     `category` and `magnitude` do.  A null text has no bytes and the checksum of
     an empty one.
 
-    Rows with equal texts share a shard, unless they make up more than a
-    twentieth of its bytes; such groups are divided by their ids' hashes.
+    Rows with equal texts share a shard.  Only a group that no shard has room for is
+    divided, by its ids' hashes.
     """
     spark = docs.sparkSession
     names = [f"axis_{i}" for i in range(len(axes))]
@@ -83,28 +93,49 @@ def shard_documents(docs: DataFrame, n_shards: int, axes: dict[str, Column], id_
     rows = docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + F.lit(row_bytes)).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.xxhash64(text).alias("group"),
-        *[a.cast("long").alias(n) for n, a in zip(names, axes.values())])
+        F.pmod(F.xxhash64(id_col), F.lit(SALTS)).alias("salt"), *[a.cast("long").alias(n) for n, a in zip(names, axes.values())])
     base = run_dir(spark, "shards")
     rows.write.parquet(f"{base}/rows")
     rows = spark.read.parquet(f"{base}/rows")
 
     total = rows.agg(F.sum("size")).first()[0] or 0
     share = max(1.0, total / n_shards)
-    # Copies lie at one point, that of the smallest metadata among them.
-    groups = rows.groupBy("group").agg(
-        F.sum("size").alias("group_size"), F.count("*").alias("n"), *[F.min(n).alias(f"low_{n}") for n in names]).where("n > 1")
+    # Copies lie at one point, that of the smallest metadata among them.  Each salt of a
+    # group gets the sums of the whole group, so its rows are joined in many tasks.
+    group = Window.partitionBy("group")
+    groups = rows.groupBy("group", "salt").agg(F.sum("size").alias("size"), F.count("*").alias("n"), *[F.min(n).alias(n) for n in names])
+    groups = groups.select("group", "salt", F.sum("size").over(group).alias("group_size"), F.sum("n").over(group).alias("n"),
+                           *[F.min(n).over(group).alias(f"low_{n}") for n in names]).where("n > 1")
+    groups.write.parquet(f"{base}/groups")
+    groups = spark.read.parquet(f"{base}/groups")
+    dealt, room = _deal_large_groups(groups, n_shards, share)
+    divided = (F.col("group_size") > LARGE_GROUP * share) & F.col("dealt").isNull()
     # The low bits set rows with equal metadata apart.
-    apart = F.when(F.col("group_size") > WHOLE_GROUP * share, F.xxhash64("id", "group")).otherwise(F.col("group"))
-    placed = rows.join(groups, "group", "left").select(
-        "id", "size", "text_crc32", *[(F.shiftleft(F.coalesce(f"low_{n}", n), 32) + F.pmod(F.coalesce(
-            apart, F.col("group")), F.lit(1 << 32))).alias(n) for n in names])
+    apart = F.pmod(F.when(divided, F.xxhash64("id", "group")).otherwise(F.col("group")), F.lit(1 << 32))
+    placed = rows.join(groups.join(F.broadcast(dealt), "group", "left"), ["group", "salt"], "left").select(
+        "id", "size", "text_crc32", "dealt", *[(F.shiftleft(F.coalesce(f"low_{n}", n), 32) + apart).alias(n) for n in names])
     placed.write.parquet(f"{base}/points")
     points = spark.read.parquet(f"{base}/points")
 
-    tree = _Part(0, n_shards)
+    tree = _Part(0, room)
     if total:
-        _grow(tree, points, names, share)
-    return _number(points.withColumn("shard", tree.choose(lambda p: F.lit(p.first)))).withColumnRenamed("id", id_col)
+        _grow(tree, points.where("dealt IS NULL"), names, share)
+    shard = F.coalesce("dealt", tree.choose(lambda p: F.lit(p.first)))
+    return _number(points.withColumn("shard", shard)).withColumnRenamed("id", id_col)
+
+
+def _deal_large_groups(groups: DataFrame, n_shards: int, share: float) -> tuple[DataFrame, list[float]]:
+    """The shard of each large group that fits into one, and the room left in all shards.
+    There are at most n_shards / LARGE_GROUP such groups, whatever the input."""
+    large = groups.where(F.col("group_size").between(LARGE_GROUP * share, share)).select("group", "group_size").distinct()
+    room, dealt = [share] * n_shards, []
+    for r in large.orderBy(F.desc("group_size"), "group").collect():
+        emptiest = max(range(n_shards), key=room.__getitem__)
+        if r["group_size"] <= room[emptiest]:
+            room[emptiest] -= r["group_size"]
+            dealt.append({"group": r["group"], "dealt": emptiest})
+    rows = F.from_json(F.lit(json.dumps(dealt)), "array<struct<group: bigint, dealt: int>>")
+    return groups.sparkSession.range(1).select(F.inline(rows)), room
 
 
 def _grow(tree: _Part, points: DataFrame, names: list[str], share: float) -> None:
@@ -121,12 +152,12 @@ def _grow(tree: _Part, points: DataFrame, names: list[str], share: float) -> Non
             spread = spread or {n: max(1, w) for n, w in width.items()}  # that of the whole table
             p.axis = max(names, key=lambda n: width[n] / spread[n])
             p.low, p.high = (r[f"min_{p.axis}"], r[f"max_{p.axis}"]) if r else (0, 0)
-            p.want = (r["size"] if r else 0) * (p.shards // 2) / p.shards
+            p.want = (r["size"] if r else 0) * sum(p.room[:p.shards // 2]) / max(1.0, sum(p.room))
         while due := [p for p in open_parts if p.cut is None]:
             _look_closer(tree, points, due, share)
         for p in open_parts:
             left = p.shards // 2
-            p.sides = (_Part(p.first, left), _Part(p.first + left, p.shards - left))
+            p.sides = (_Part(p.first, p.room[:left]), _Part(p.first + left, p.room[left:]))
 
 
 def _look_closer(tree: _Part, points: DataFrame, due: list[_Part], share: float) -> None:
