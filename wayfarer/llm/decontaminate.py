@@ -11,6 +11,7 @@ a leak if the passage holds both the item's question and its answer.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from functools import lru_cache
 from itertools import repeat
@@ -29,9 +30,17 @@ _K1, _B = 1.2, 0.75
 # ASCII letters in lower case; other ASCII characters but digits part words.
 _FOLD = bytes(b if b > 127 or chr(b).isdigit() else ord(chr(b).lower()) if chr(b).isalpha() else 32
               for b in range(256))
+# Thai to Lao, Burmese, Khmer, Japanese syllables and Chinese characters: written without spaces.
+_SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+# Latin, general, Chinese and full-width punctuation, and the no-break space.
+_MARKS = re.compile("[\u00a0-\u00a9\u00ab-\u00b1\u00b4\u00b6-\u00b8\u00bb\u00bf\u2000-\u206f\u3000-\u3003\u3008-\u301f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+_SENTENCE_END = re.compile("[.?!\n\u3002\uff1f\uff01]")
 
 
 def words_of(text: str) -> list[bytes]:
+    """The words of a text; each character of a script without spaces is one."""
+    if not text.isascii():
+        text = _SPACELESS.sub(r" \g<0> ", _MARKS.sub(" ", text))
     return text.encode().translate(_FOLD).split()
 
 
@@ -42,8 +51,7 @@ def _shingles(words: list[bytes]) -> set[bytes]:
 
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     """An item's last sentence is its answer; a single sentence is all question."""
-    sentences = [w for s in text.replace("?", ".").replace("!", ".").replace("\n", ".").split(".")
-                 if (w := words_of(s))]
+    sentences = [w for s in _SENTENCE_END.split(text) if (w := words_of(s))]
     if len(sentences) < 2:
         return (sentences or [[]])[0], []
     return [w for s in sentences[:-1] for w in s], sentences[-1]
@@ -175,7 +183,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     Returns a row for each document row and item: id_col, item_id, score,
     question_overlap and answer_overlap.  All words of all texts are searched.
     Null texts and texts of fewer than two words neither contain anything nor
-    are found.
+    are found: a single word says nothing about where a text comes from.
 
     An index holds about `items_per_index` items; more items take more passes
     over the documents, so a worker's memory does not depend on their number.
