@@ -8,10 +8,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from wayfarer.llm import pieces
+from wayfarer.llm.batches import by_bytes
 from wayfarer.llm.language_id import CrossParser, identify_language, sample_labelled_text
 from wayfarer.llm.pieces import encode_pieces, model_path
 from wayfarer.llm.queries import document_languages
@@ -34,6 +36,15 @@ def odd_rows(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, id string, key int, row string")
 
 
+def test_batches_are_cut_by_rows_and_bytes():
+    texts = ["x" * n for n in (3, 3, 3, 20, 0, 1, 50, 50)] + [None] * 9 + ["y"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    parts = [p.column(0).to_pylist() for p in by_bytes(batch, 0, 4, 10)]
+    assert sum(parts, []) == texts
+    assert all(len(p) <= 4 and sum(len(t or "") for t in p[:-1]) < 10 for p in parts)
+    assert list(by_bytes(batch.slice(0, 0), 0, 4)) == []
+
+
 def test_phrases_equal_greedy_parsing():
     parser = CrossParser({"x": ["the cat sat on the mat"]}, 1000)
     known = "the cat sat on the mat"

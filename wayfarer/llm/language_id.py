@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfarer.llm.batches import by_bytes
+
 UNDETERMINED = "und"
 _PIECE = 512  # bytes parsed in step; each piece starts a new phrase
 
@@ -176,8 +178,7 @@ def identify_language(docs: DataFrame, sample: dict[str, list[str]], id_col: str
     def predict(batches):
         parser = _parser(frozen, bytes_per_language) if frozen else None
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for part in by_bytes(batch, 1, 2000):
                 texts = [(t or "").encode() for t in part.column(1).to_pylist()]
                 langs, score = _decide(parser, texts)
                 yield pa.RecordBatch.from_arrays(

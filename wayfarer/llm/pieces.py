@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfarer.llm.batches import by_bytes
+
 SPACE = "▁"  # how pieces write a space
 _NONE = np.iinfo(np.int64).max
 _CACHED_WORDS = 400_000
@@ -328,8 +330,7 @@ def _code(docs: DataFrame, model_file: str, id_col: str, text_col: str, columns:
     def encode(batches):
         codec = _codec(model_file)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in by_bytes(batch, 1, 500):
                 ids = codec.encode(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), *result(codec, ids)], schema.names)
 
