@@ -318,3 +318,13 @@ def test_nearest_in_neighbour_cells_equals_brute_force(spark, root):
             c = c[c.d < 5000].sort_values(["d", "id", "geohash4"]).head(10)
         mine = got[got.position_id == p.position_id].sort_values("rank")
         assert mine["id"].tolist() == c["id"].tolist(), p.position_id
+
+
+def test_corridor_matches_are_not_shuffled(spark):
+    """Matches grow with routes times places, so each has to be complete where it is found."""
+    routes = spark.createDataFrame([(1, "LINESTRING(0 0, 0.01 0, 0.01 0.01, 0 0)", 300.0)],
+                                   "route_id bigint, geometry string, width_m double")
+    found = ro.within_corridor(_places(spark, [(0.001, 0.005), (0.005, 0.011), (0.5, 0.5)]), routes)
+    after_join = found._jdf.queryExecution().executedPlan().toString().split("Join", 1)[0]
+    assert "Exchange" not in after_join
+    assert sorted(r.id for r in found.collect()) == [0, 1]
