@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wayfarer.functions.geodesic import vincenty_inverse
+from wayfarer.functions.geodesic import add_distance, vincenty_inverse
+from wayfarer.functions.geohash import geohash
 from wayfarer.operators import proximity as px
 
 KEYS = (("p_amenity", "amenity"),)
@@ -55,3 +56,20 @@ def test_pairs_stay_level_as_places_grow_denser(spark):
 
     few, many = pairs(1000), pairs(100_000)
     assert many < 3 * few
+
+
+def test_neighbour_cell_search_measures_few_pairs_where_places_are_dense(spark, monkeypatch):
+    measured = []
+
+    def counted(pairs, *columns, **out):
+        measured.append(pairs.count())
+        return add_distance(pairs, *columns, **out)
+
+    monkeypatch.setattr(px, "add_distance", counted)
+    for n in (1000, 30_000):
+        _, cands, _, asked = city(spark, n, (51.42, -0.1))
+        places = cands.where("lat != 51.42").select(
+            "*", geohash(F.col("lat"), F.col("lon"), 4).alias("geohash4"), F.lit("A").alias("name"), F.lit(None).cast("double").alias("rating"))
+        asked = asked.toDF("position_id", "lat", "lon", "amenity")
+        assert px.nearest_in_neighbour_cells(places, asked).count() > 300
+    assert measured[1] < 3 * measured[0]

@@ -158,23 +158,27 @@ def pairs_in_reach(probes: DataFrame, places: DataFrame, radius_m: float, keys:
 
 
 def nearest_k(probes: DataFrame, cands: DataFrame, probe_key: str, k: int, radius_m: float,
-              keys: tuple[tuple[str, str], ...], order, rounded_below: bool) -> DataFrame:
+              keys: tuple[tuple[str, str], ...], order, rounded_below: bool,
+              also: Column | None = None, sure_keys: tuple[tuple[str, str], ...] = ()) -> DataFrame:
     """The k nearest candidates of every probe, ranked by `order` (which
     starts with the distance rounded to centimetres, `dist_m`).
 
     Candidates are counted before they are measured, so they are stored once.
     rounded_below=False keeps candidates whose unrounded distance is at most
-    `radius_m`; True keeps those whose rounded distance is below it.
+    `radius_m`; True keeps those whose rounded distance is below it.  `also` is a further
+    test on a pair.  Candidates that equal the probe in `sure_keys` too always pass it, and
+    only they are counted.
     """
     # A rounded distance below the radius means an unrounded one below it
     # plus half a centimetre.
     limit = radius_m + 0.005 if rounded_below else radius_m
     cands = cands.checkpoint()
     if is_crowded(cands, k, limit, keys):
-        near = pairs_in_reach(with_reach(probes, cands, probe_key, k, limit, keys), cands, limit, keys)
+        near = pairs_in_reach(with_reach(probes, cands, probe_key, k, limit, keys + sure_keys), cands, limit, keys)
+        near = near if also is None else near.where(also)
         pairs = add_distance(near, "p_lat", "p_lon", "lat", "lon").where(F.col("dist_m") <= limit)
     else:
-        pairs = distance_join(probes, cands, limit, keys=keys)
+        pairs = distance_join(probes, cands, limit, keys=keys, also=also)
     pairs = pairs.withColumn("dist_m", F.round("dist_m", 2))
     if rounded_below:
         pairs = pairs.where(F.col("dist_m") < F.lit(radius_m))
@@ -260,17 +264,16 @@ def nearest_in_neighbour_cells(places: DataFrame, positions: DataFrame, k: int =
 
     Probes and places meet in the distance grid alone.  Whether the place's
     cell is one of the nine is a test on the pair, so probes are not
-    multiplied."""
+    multiplied.  Where the position's own cell has k places close by, they bound the search."""
     probes = (_probe_frame(positions)
               .where(F.col("amenity").isNotNull())
               .select("position_id", "p_lat", "p_lon", F.col("amenity").alias("p_amenity"),
-                      neighbour_cells(F.col("p_lat"), F.col("p_lon"), 4).alias("p_cells")))
+                      neighbour_cells(F.col("p_lat"), F.col("p_lon"), 4).alias("p_cells"), _own_cell().alias("p_cell")))
     cands = places.select("geohash4", "amenity", "id", "name", "lat", "lon", "rating") \
         .withColumn("place_amenity", F.col("amenity"))
-    pairs = distance_join(probes, cands, radius_m + 0.005, keys=(("p_amenity", "amenity"),),
-                          also=F.expr("array_contains(p_cells, geohash4)"))
-    pairs = pairs.withColumn("dist_m", F.round("dist_m", 2)).where(F.col("dist_m") < F.lit(radius_m))
-    return _nearest_columns(top_k(pairs, "position_id", ["dist_m", "id", "geohash4"], k))
+    return _nearest_columns(nearest_k(probes, cands, "position_id", k, radius_m, (("p_amenity", "amenity"),),
+                                      ["dist_m", "id", "geohash4"], rounded_below=True,
+                                      also=F.expr("array_contains(p_cells, geohash4)"), sure_keys=(("p_cell", "geohash4"),)))
 
 
 def _label(lat="lat", lon="lon"):
