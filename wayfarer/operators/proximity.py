@@ -163,7 +163,7 @@ def nearest_k(probes: DataFrame, cands: DataFrame, probe_key: str, k: int, radiu
     """The k nearest candidates of every probe, ranked by `order` (which
     starts with the distance rounded to centimetres, `dist_m`).
 
-    Candidates are counted before they are measured, so they are stored once.
+    Candidates are counted before they are measured, so pass them stored.
     rounded_below=False keeps candidates whose unrounded distance is at most
     `radius_m`; True keeps those whose rounded distance is below it.  `also` is a further
     test on a pair.  Candidates that equal the probe in `sure_keys` too always pass it, and
@@ -172,7 +172,6 @@ def nearest_k(probes: DataFrame, cands: DataFrame, probe_key: str, k: int, radiu
     # A rounded distance below the radius means an unrounded one below it
     # plus half a centimetre.
     limit = radius_m + 0.005 if rounded_below else radius_m
-    cands = cands.checkpoint()
     if is_crowded(cands, k, limit, keys):
         near = pairs_in_reach(with_reach(probes, cands, probe_key, k, limit, keys + sure_keys), cands, limit, keys)
         near = near if also is None else near.where(also)
@@ -209,19 +208,32 @@ def nearest_within(places: DataFrame, positions: DataFrame, k: int = 10,
     tokens hold 'amenity=<wanted>', within radius_m (ends included), in any
     cell.  Ranked by distance rounded to centimetres, then id, then
     geohash4; dist_m is the rounded distance."""
-    return _nearest_columns(nearest_within_ranked(places, positions, k, radius_m))
+    return nearest_wanted(wanted_places(places), positions, k, radius_m)
+
+
+def wanted_places(places: DataFrame) -> DataFrame:
+    """Places by their amenity tokens, stored for any number of exact searches."""
+    tokens = F.array_distinct(F.filter("key_value", lambda t: t.startswith("amenity=")))
+    return places.select("geohash4", F.col("amenity").alias("place_amenity"), "id", "name",
+                         "lat", "lon", "rating", F.explode(tokens).alias("token")).checkpoint()
+
+
+def nearest_wanted(cands: DataFrame, positions: DataFrame, k: int = 10, radius_m: float = 5000.0) -> DataFrame:
+    """nearest_within among the result of `wanted_places`."""
+    return _nearest_columns(_nearest_wanted_ranked(cands, positions, k, radius_m))
 
 
 def nearest_within_ranked(places: DataFrame, positions: DataFrame, k: int = 10,
                           radius_m: float = 5000.0) -> DataFrame:
     """nearest_within with the place key (geohash4, place_amenity) kept."""
+    return _nearest_wanted_ranked(wanted_places(places), positions, k, radius_m)
+
+
+def _nearest_wanted_ranked(cands: DataFrame, positions: DataFrame, k: int, radius_m: float) -> DataFrame:
     probes = (_probe_frame(positions)
               .where(F.col("amenity").isNotNull())
               .select("position_id", "p_lat", "p_lon", F.col("amenity").alias("p_amenity"),
                       F.concat(F.lit("amenity="), F.col("amenity")).alias("p_token")))
-    tokens = F.array_distinct(F.filter("key_value", lambda t: t.startswith("amenity=")))
-    cands = places.select("geohash4", F.col("amenity").alias("place_amenity"), "id", "name",
-                          "lat", "lon", "rating", F.explode(tokens).alias("token"))
     return nearest_k(probes, cands, "position_id", k, radius_m, (("p_token", "token"),),
                      ["dist_m", "id", "geohash4", "place_amenity"], rounded_below=False)
 
@@ -249,7 +261,7 @@ def nearest_in_cell_ranked(places: DataFrame, positions: DataFrame, k: int = 10,
                       _own_cell().alias("p_cell")))
     cands = places.select("geohash4", "amenity", "id", "name", "lat", "lon", "rating") \
         .withColumn("place_amenity", F.col("amenity"))
-    return nearest_k(probes, cands, "position_id", k, radius_m,
+    return nearest_k(probes, cands.checkpoint(), "position_id", k, radius_m,
                      (("p_cell", "geohash4"), ("p_amenity", "amenity")),
                      ["dist_m", "id", "geohash4"], rounded_below=True)
 
@@ -271,7 +283,7 @@ def nearest_in_neighbour_cells(places: DataFrame, positions: DataFrame, k: int =
                       neighbour_cells(F.col("p_lat"), F.col("p_lon"), 4).alias("p_cells"), _own_cell().alias("p_cell")))
     cands = places.select("geohash4", "amenity", "id", "name", "lat", "lon", "rating") \
         .withColumn("place_amenity", F.col("amenity"))
-    return _nearest_columns(nearest_k(probes, cands, "position_id", k, radius_m, (("p_amenity", "amenity"),),
+    return _nearest_columns(nearest_k(probes, cands.checkpoint(), "position_id", k, radius_m, (("p_amenity", "amenity"),),
                                       ["dist_m", "id", "geohash4"], rounded_below=True,
                                       also=F.expr("array_contains(p_cells, geohash4)"), sure_keys=(("p_cell", "geohash4"),)))
 
@@ -299,7 +311,7 @@ def nearest_by_tags_in_cell(places: DataFrame, positions: DataFrame, tokens=TAG_
     probes = _tag_probes(positions).withColumn("p_cell", _own_cell())
     cands = (places.where(F.arrays_overlap("key_value", F.array(*[F.lit(t) for t in tokens])))
              .select("geohash4", "amenity", "id", "name", "lat", "lon"))
-    return _tag_columns(nearest_k(probes, cands, "position_id", k, radius_m, (("p_cell", "geohash4"),),
+    return _tag_columns(nearest_k(probes, cands.checkpoint(), "position_id", k, radius_m, (("p_cell", "geohash4"),),
                                   ["dist_m", "id", "amenity", "geohash4"], rounded_below=True))
 
 
@@ -309,7 +321,7 @@ def nearest_by_tags_within(places: DataFrame, positions: DataFrame, tokens=TAG_T
     probes = _tag_probes(positions)
     cands = (places.where(F.arrays_overlap("key_value", F.array(*[F.lit(t) for t in tokens])))
              .select("geohash4", "amenity", "id", "name", "lat", "lon"))
-    return _tag_columns(nearest_k(probes, cands, "position_id", k, radius_m, (),
+    return _tag_columns(nearest_k(probes, cands.checkpoint(), "position_id", k, radius_m, (),
                                   ["dist_m", "id", "amenity", "geohash4"], rounded_below=False))
 
 
@@ -327,7 +339,7 @@ def nearest_by_all_tags(places: DataFrame, positions: DataFrame, tokens=TAG_TOKE
     cands = (places.where(has_all)
              .select("geohash4", "amenity", "id", "name", "lat", "lon",
                      F.explode(cell_tokens).alias("cell_token")))
-    return _tag_columns(nearest_k(probes, cands, "position_id", k, radius_m, (("p_cell", "cell_token"),),
+    return _tag_columns(nearest_k(probes, cands.checkpoint(), "position_id", k, radius_m, (("p_cell", "cell_token"),),
                                   ["dist_m", "id", "amenity", "geohash4"], rounded_below=True))
 
 
@@ -349,7 +361,7 @@ def site_nearest_pubs(places: DataFrame, sites: DataFrame, k: int = 10,
     probes = sites.select("geohash", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
     cands = (places.where(F.array_contains("key_value", F.lit(token)))
              .select("geohash4", "amenity", "id", "name", "lat", "lon"))
-    ranked = nearest_k(probes, cands, "geohash", k, radius_m, (),
+    ranked = nearest_k(probes, cands.checkpoint(), "geohash", k, radius_m, (),
                        ["dist_m", "id", "geohash4", "amenity"], rounded_below=False)
     return ranked.select("geohash", F.col("rank").cast("int").alias("rank"), "id", "name", "dist_m")
 
