@@ -73,3 +73,13 @@ def test_neighbour_cell_search_measures_few_pairs_where_places_are_dense(spark,
         asked = asked.toDF("position_id", "lat", "lon", "amenity")
         assert px.nearest_in_neighbour_cells(places, asked).count() > 300
     assert measured[1] < 3 * measured[0]
+
+
+def test_far_pairs_are_dropped_before_they_are_sorted(spark):
+    """Of a crowd in reach, few pairs more than the wanted ones get a distance; ties all do."""
+    pairs = spark.range(0, 4000, 1, 1).selectExpr("id div 2000 AS position_id", "51.5D AS p_lat", "0D AS p_lon",
+                                                  "51.5 + (id * 7 % 2000) div 4 * 0.00001D AS lat", "0D AS lon")
+    got = add_distance(pairs, "p_lat", "p_lon", "lat", "lon", nearest=("position_id", 10)).where("dist_m IS NOT NULL")
+    assert {r.position_id: r["count"] for r in got.groupBy("position_id").count().collect()} == {0: 12, 1: 12}
+    few = add_distance(pairs.where("id % 500 = 0"), "p_lat", "p_lon", "lat", "lon", nearest=("position_id", 10))
+    assert few.where("dist_m IS NOT NULL").count() == 8

@@ -97,7 +97,7 @@ def geodesic_metres(lat1, lon1, lat2, lon2) -> Column:
 
 
 def add_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
-                 out: str = "dist_m") -> DataFrame:
+                 out: str = "dist_m", nearest: tuple[str, int] | None = None) -> DataFrame:
     """Add the WGS84 geodesic distance in metres between two points.
 
     The distance is a numeric kernel run over Arrow batches of rows (one
@@ -106,9 +106,36 @@ def add_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     exceed the size of one compiled method and fall back to interpreted
     evaluation, which is far slower.  Callers apply their cheap filters
     (cell join, bounding box) first, so only candidate pairs reach it.
+
+    `nearest` is a key column and a number k, where only the k nearest pairs of each key are
+    wanted.  Pairs that k others of their batch beat clearly then get NULL.  Joined pairs of a
+    key come one after the other, so most can be dropped here and need not be sorted.
     """
     keep = [c for c in df.columns if c != out]
-    return df.select(*keep, F.explode(F.array(geodesic_metres(lat1, lon1, lat2, lon2))).alias(out))
+    d = _near_metres(nearest[1])(nearest[0], lat1, lon1, lat2, lon2) if nearest else geodesic_metres(lat1, lon1, lat2, lon2)
+    return df.select(*keep, F.explode(F.array(d)).alias(out))
+
+
+def nearest_in_batch(key, distance, k: int):
+    """Which pairs of a batch can be among the k nearest of their key: those with fewer than k
+    pairs of the same key that are over a centimetre nearer.  For arrays; key can be of any type."""
+    group = pd.factorize(key)[0]
+    order = np.lexsort((distance, group))
+    first = np.searchsorted(group[order], group)
+    kth = np.minimum(first + k - 1, len(order) - 1)
+    # A key with fewer than k pairs ends before its k-th, and keeps all.
+    full = group[order][kth] == group
+    return ~(full & (distance > distance[order][kth] + 0.01))
+
+
+def _near_metres(k: int):
+    """As `geodesic_metres`, with the key of each pair in front: NULL for pairs that are not
+    among the k nearest of their key."""
+    @F.pandas_udf(DoubleType())
+    def near_metres(key: pd.Series, lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+        d = vincenty_inverse(*[x.to_numpy(dtype=float, na_value=np.nan) for x in (lat1, lon1, lat2, lon2)])
+        return pd.Series(pd.array(d, dtype="Float64")).where(nearest_in_batch(key, d, k) & ~np.isnan(d))
+    return near_metres
 
 
 def _unit(lat, lon):

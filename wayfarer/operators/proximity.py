@@ -59,6 +59,13 @@ def distance_join(probes: DataFrame, places: DataFrame, radius_m: float,
     computed.  The distance is unrounded; pairs farther than the radius are
     dropped, ends included.
     """
+    d = add_distance(pairs_in_box(probes, places, radius_m, keys, probe_lat, probe_lon, also), probe_lat, probe_lon, "lat", "lon")
+    return d.where(F.col("dist_m") <= F.lit(radius_m))
+
+
+def pairs_in_box(probes: DataFrame, places: DataFrame, radius_m: float, keys: tuple[tuple[str, str], ...] = (),
+                 probe_lat="p_lat", probe_lon="p_lon", also: Column | None = None) -> DataFrame:
+    """The pairs that `distance_join` measures: those that may lie within `radius_m`."""
     h = band_height(radius_m)
     p = probes.withColumn("_cell", F.explode(covering_cells(probe_lat, probe_lon, radius_m, h)))
     q = places.withColumn("_cell", cell_of("lat", "lon", h))
@@ -67,10 +74,7 @@ def distance_join(probes: DataFrame, places: DataFrame, radius_m: float,
     dlat, dlon = search_box(F.col(probe_lat), radius_m)
     boxed = joined.where((F.abs(F.col(probe_lat) - F.col("lat")) <= dlat)
                          & (lon_gap(probe_lon, "lon") <= dlon))
-    if also is not None:
-        boxed = boxed.where(also)
-    d = add_distance(boxed, probe_lat, probe_lon, "lat", "lon", out="dist_m")
-    return d.where(F.col("dist_m") <= F.lit(radius_m))
+    return boxed if also is None else boxed.where(also)
 
 
 def top_k(pairs: DataFrame, probe_key, order, k: int) -> DataFrame:
@@ -83,7 +87,7 @@ def top_k(pairs: DataFrame, probe_key, order, k: int) -> DataFrame:
 # Cells in which places are counted are halved this often, down to a few metres.
 COUNT_LEVELS = 10
 # No degree of latitude, and none of longitude at the equator, is longer.
-_METRES_PER_DEG_MAX = 111_700.0
+METRES_PER_DEG_MAX = 111_700.0
 
 
 # A search looks for a smaller reach if one of the largest of these cells holds so many
@@ -94,7 +98,7 @@ CROWDED = 20
 def _count_cells(lat: str, lon: str, radius_m: float) -> Column:
     """The cells of a point, coarse to fine, in which places are counted: level and cell.
     The first is about half a radius high."""
-    first = max(1, math.ceil(math.log2(180 * _METRES_PER_DEG_MAX / radius_m)) + 1)
+    first = max(1, math.ceil(math.log2(180 * METRES_PER_DEG_MAX / radius_m)) + 1)
     return F.array(*[F.struct(F.lit(level).alias("level"), (
         F.shiftleft(F.shiftright(lon_bits(lon), 30 - level), 30) + F.shiftright(lat_bits(lat), 30 - level)).alias("cell"))
         for level in range(min(first, 29), min(first + COUNT_LEVELS, 30))])
@@ -109,7 +113,7 @@ def _farthest_corner(lat: str, lon: str, level: str) -> Column:
 
     dlat, dlon = reach(F.col(lat) + 90, 180.0), reach(F.col(lon) + 180, 360.0)
     widest = F.cos(F.radians(F.greatest(F.abs(lat) - dlat, F.lit(0.0))))
-    return F.sqrt(dlat * dlat + F.pow(dlon * widest, 2)) * _METRES_PER_DEG_MAX
+    return F.sqrt(dlat * dlat + F.pow(dlon * widest, 2)) * METRES_PER_DEG_MAX
 
 
 def is_crowded(cands: DataFrame, k: int, radius_m: float, keys: tuple[tuple[str, str], ...]) -> bool:
@@ -175,9 +179,9 @@ def nearest_k(probes: DataFrame, cands: DataFrame, probe_key: str, k: int, radiu
     if is_crowded(cands, k, limit, keys):
         near = pairs_in_reach(with_reach(probes, cands, probe_key, k, limit, keys + sure_keys), cands, limit, keys)
         near = near if also is None else near.where(also)
-        pairs = add_distance(near, "p_lat", "p_lon", "lat", "lon").where(F.col("dist_m") <= limit)
     else:
-        pairs = distance_join(probes, cands, limit, keys=keys, also=also)
+        near = pairs_in_box(probes, cands, limit, keys, also=also).withColumn("reach", F.lit(limit))
+    pairs = add_distance(near, "p_lat", "p_lon", "lat", "lon", nearest=(probe_key, k)).where(F.col("dist_m") <= F.col("reach"))
     pairs = pairs.withColumn("dist_m", F.round("dist_m", 2))
     if rounded_below:
         pairs = pairs.where(F.col("dist_m") < F.lit(radius_m))
