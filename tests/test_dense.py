@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.geodesic import add_distance, vincenty_inverse
 from wayfarer.functions.geohash import geohash
 from wayfarer.operators import proximity as px
+from wayfarer.operators.peaks import find_peaks
 
 KEYS = (("p_amenity", "amenity"),)
 
@@ -83,3 +84,16 @@ def test_far_pairs_are_dropped_before_they_are_sorted(spark):
     assert {r.position_id: r["count"] for r in got.groupBy("position_id").count().collect()} == {0: 12, 1: 12}
     few = add_distance(pairs.where("id % 500 = 0"), "p_lat", "p_lon", "lat", "lon", nearest=("position_id", 10))
     assert few.where("dist_m IS NOT NULL").count() == 8
+
+
+def test_peaks_store_no_pairs_of_neighbours(spark, monkeypatch):
+    stored, checkpoint = [], type(spark.range(1)).checkpoint
+
+    def counted(df, **how):
+        stored.append(df.count())
+        return checkpoint(df, **how)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", counted)
+    crowd = spark.range(300).selectExpr("id", "'gcpv' AS geohash4", "concat('Pub ', id) AS name", "51.5 + id * 0.00001D AS lat", "0D AS lon")
+    peaks = find_peaks(crowd).collect()
+    assert [(p.id, p.n_pubs) for p in peaks] == [(0, 300)] and max(stored) == 300
