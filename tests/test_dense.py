@@ -97,3 +97,20 @@ def test_peaks_store_no_pairs_of_neighbours(spark, monkeypatch):
     crowd = spark.range(300).selectExpr("id", "'gcpv' AS geohash4", "concat('Pub ', id) AS name", "51.5 + id * 0.00001D AS lat", "0D AS lon")
     peaks = find_peaks(crowd).collect()
     assert [(p.id, p.n_pubs) for p in peaks] == [(0, 300)] and max(stored) == 300
+
+
+def test_pairs_of_a_search_come_together(spark):
+    """Most searches meet their places in one or two cells, so far pairs can be dropped there."""
+    _, cands, _, asked = city(spark, 20_000, (51.42, -0.1))
+    apart = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "100",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in apart}
+    try:
+        for name, value in apart.items():
+            spark.conf.set(name, value)
+        pairs = px.pairs_in_reach(px.with_reach(asked, cands, "position_id", 10, 5000.0, KEYS), cands, 5000.0, KEYS)
+        pieces = pairs.select("position_id", F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert 60 <= pieces <= 2 * 60

@@ -90,6 +90,10 @@ COUNT_LEVELS = 10
 METRES_PER_DEG_MAX = 111_700.0
 
 
+# How many times the reach of its searches a grid cell is high, at least.  Higher cells cut
+# fewer searches into pieces, and pair each search with more places that lie too far away.
+REACHES_PER_CELL = 4
+
 # A search looks for a smaller reach if one of the largest of these cells holds so many
 # times the places that are wanted.
 CROWDED = 20
@@ -149,10 +153,13 @@ def with_reach(probes: DataFrame, cands: DataFrame, probe_key: str, k: int, radi
 def pairs_in_reach(probes: DataFrame, places: DataFrame, radius_m: float, keys: tuple[tuple[str, str], ...]) -> DataFrame:
     """Pairs of a probe and a place that may lie within the probe's `reach`.
 
-    Probes are dealt into classes whose reaches halve, each with a grid of its own."""
-    sized = probes.withColumn("_h", F.lit(band_height(radius_m)) / F.pow(F.lit(2.0), F.floor(F.log2(radius_m / F.col("reach"))))).checkpoint()
+    Probes are dealt into classes whose reaches halve, each with a grid of its own.  Its cells
+    are some reaches high, so most probes lie in one or two of them, and a probe's pairs
+    come together where they are joined."""
+    highest = band_height(radius_m * REACHES_PER_CELL)
+    sized = probes.withColumn("_h", F.lit(highest) / F.pow(F.lit(2.0), F.floor(F.log2(radius_m / F.col("reach"))))).checkpoint()
     # At most one value for each halving of the radius.
-    heights = [r[0] for r in sized.select("_h").distinct().collect()] or [band_height(radius_m)]
+    heights = [r[0] for r in sized.select("_h").distinct().collect()] or [highest]
     p = sized.withColumn("_cell", F.explode(covering_cells("p_lat", "p_lon", F.col("reach"), F.col("_h"))))
     q = places.select("*", F.explode(F.array(*map(F.lit, heights))).alias("_h"))
     q = q.withColumn("_cell", cell_of("lat", "lon", F.col("_h")))
