@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from wayfarer.functions.geodesic import add_distance, vincenty_inverse
 from wayfarer.functions.geohash import geohash
 from wayfarer.operators import proximity as px
 from wayfarer.operators.peaks import find_peaks
+from wayfarer.operators.search import format_features
 
 KEYS = (("p_amenity", "amenity"),)
 
@@ -114,3 +117,15 @@ def test_pairs_of_a_search_come_together(spark):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert 60 <= pieces <= 2 * 60
+
+
+def test_feature_lists_are_collected_without_sorting_again(spark, capsys):
+    found = spark.createDataFrame([(p, i, float(i)) for p in (1, 2) for i in range(12)], "position_id long, id long, dist_m double")
+    ranked = px.top_k(found, "position_id", ["dist_m", "id"], 10).selectExpr(
+        "position_id", "rank", "id", "concat('Pub ', id) AS name", "'pub' AS amenity", "dist_m", "51.5D AS lat", "0D AS lon",
+        "'Rating: (not rated)' AS rating_label")
+    lists = format_features(ranked)
+    lists.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    got = {r.position_id: (r.n_features, [f["name"] for f in json.loads(r.features)]) for r in lists.collect()}
+    assert got == {p: (10, [f"Pub {i}" for i in range(10)]) for p in (1, 2)}

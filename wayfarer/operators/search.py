@@ -164,7 +164,9 @@ def format_features(nearest: DataFrame) -> DataFrame:
         F.col("rank"),
         F.struct(F.col("name"), F.col("amenity"), F.format_string("%.2f", F.col("dist_m")).alias("dist_m"),
                  F.col("lat"), F.col("lon"), F.col("rating_label").alias("rating")).alias("f"))
-    g = nearest.groupBy("position_id").agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    # Ranked results lie together by position, so a window collects them without sorting again.
+    listed = nearest.select("position_id", "rank", F.collect_list(item).over(Window.partitionBy("position_id")).alias("_items"))
+    g = listed.where("rank = 1").select("position_id", F.array_sort("_items").alias("_items"))
     feats = F.transform("_items", lambda x: x["f"])
     return g.select("position_id", F.size("_items").cast("int").alias("n_features"),
                     F.to_json(feats).alias("features"))
