@@ -328,3 +328,13 @@ def test_corridor_matches_are_not_shuffled(spark):
     after_join = found._jdf.queryExecution().executedPlan().toString().split("Join", 1)[0]
     assert "Exchange" not in after_join
     assert sorted(r.id for r in found.collect()) == [0, 1]
+
+
+def test_corridor_pairs_do_not_wait_for_their_distance(spark):
+    """A row that waits for a column function keeps all its segments, on disk where places crowd."""
+    routes = spark.createDataFrame([(1, "LINESTRING(0 0, 0.01 0, 0.01 0.01)", 300.0)],
+                                   "route_id bigint, geometry string, width_m double")
+    found = ro.within_corridor(_places(spark, [(0.001, 0.005), (0.005, 0.011), (0.005, 0.005)]), routes)
+    assert "EvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+    near = {r.id: r.dist_m for r in found.collect()}
+    assert near == {0: pytest.approx(110.57, abs=0.1), 1: pytest.approx(111.32, abs=0.1)}
